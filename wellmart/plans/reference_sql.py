@@ -14,7 +14,7 @@ from wellmart.functions.recode import (
     HOURS_TOP_BAND, HOURS_UNKNOWN_BAND, MALE_WORDS, PRODUCTIVITY_RULES, STRESS_WORDS, SUPPORT_WORDS,
 )
 from wellmart.functions.text import MISSING_TOKENS, NUMERAL_PATTERN
-from wellmart.sources.surveys import REMOTE_COLUMNS, TECH_COLUMNS
+from wellmart.sources.surveys import REMOTE_COLUMNS, REMOTE_EXPECTED, TECH_COLUMNS, TECH_EXPECTED
 
 
 def _q(text: str) -> str:
@@ -447,6 +447,168 @@ STAR_JOIN = f"""SELECT f.employee_id, f.work_id, f.demographic_id, f.time_id, f.
        w.role, w.company_size, w.weekly_hours, d.gender, d.age_band, d.region, d.country FROM {_FWD}"""
 
 
+
+# Survey checks.
+
+def _required(dataset: str, table: str, expected) -> str:
+    names = ", ".join(f"({i}, {_q(c)})" for i, c in enumerate(expected))
+    return f"""SELECT {_q(dataset)} AS dataset, e.name AS column_name,
+       e.name IN (SELECT column_name FROM (DESCRIBE {table})) AS present
+FROM (VALUES {names}) e(i, name)"""
+
+
+CHECK_REQUIRED_COLUMNS = (_required("remote", "remote_responses", REMOTE_EXPECTED) + " UNION ALL "
+                          + _required("tech", "tech_responses", TECH_EXPECTED))
+
+CHECK_SHAPE = f"""SELECT 'remote' AS dataset, CAST(count(*) AS BIGINT) AS rows, {len(REMOTE_COLUMNS)} AS columns,
+       count(*) > 0 AS has_rows, {len(REMOTE_COLUMNS)} >= 10 AS enough_columns FROM remote_responses
+UNION ALL SELECT 'tech', CAST(count(*) AS BIGINT), {len(TECH_COLUMNS)}, count(*) > 0, {len(TECH_COLUMNS)} >= 15
+FROM tech_responses"""
+
+_REMOTE_DUP_COLS = ", ".join(["source_file", "received_at"] + [f'"{c}"' for c in REMOTE_COLUMNS])
+_TECH_DUP_COLS = ", ".join(["source_file"] + [f'"{c}"' for c in TECH_COLUMNS])
+
+
+def _duplicates(dataset: str, clean: str, cols: str) -> str:
+    return f"""SELECT {_q(dataset)} AS dataset, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM ({clean}) c) d) AS BIGINT) AS duplicate_rows,
+       count(*) = (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM ({clean}) c) d) AS passed
+FROM ({clean}) all_rows"""
+
+
+CHECK_DUPLICATES = (_duplicates("remote", REMOTE_CLEAN, _REMOTE_DUP_COLS) + " UNION ALL "
+                    + _duplicates("tech", TECH_CLEAN, _TECH_DUP_COLS))
+
+
+def _populated(dataset: str, clean: str, cols) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT {_q(dataset)} AS dataset, {_q(c)} AS column_name, CAST(count("{c}") AS BIGINT) AS non_missing,
+       count("{c}") > 0 AS passed FROM ({clean}) c""" for c in cols)
+
+
+CHECK_POPULATED = (_populated("remote", REMOTE_CLEAN, ["Work_Location", "Mental_Health_Condition", "Age", "Gender"])
+                   + " UNION ALL " + _populated("tech", TECH_CLEAN, ["Gender"]))
+
+
+def _range(dataset: str, clean: str, col: str, cond: str) -> str:
+    v = _num(f'"{col}"')
+    broken = f'"{col}" IS NOT NULL AND NOT coalesce({cond.format(v=v)}, false)'
+    return f"""SELECT {_q(dataset)} AS dataset, {_q(col)} AS column_name, CAST(count("{col}") AS BIGINT) AS checked,
+       CAST(count(*) FILTER (WHERE {broken}) AS BIGINT) AS violations,
+       count(*) FILTER (WHERE {broken}) = 0 AS passed FROM ({clean}) c"""
+
+
+_AGE_OK = "{v} >= 18 AND {v} <= 80"
+_HOURS_OK = "{v} > 0 AND {v} <= 80"
+CHECK_RANGES = " UNION ALL ".join([
+    _range("remote", REMOTE_CLEAN, "Age", _AGE_OK),
+    _range("remote", REMOTE_CLEAN, "Hours_Worked_Per_Week", _HOURS_OK),
+    _range("tech", TECH_CLEAN, "Age", _AGE_OK),
+])
+
+
+def _suite(dataset: str) -> str:
+    shape = f"(SELECT * FROM ({CHECK_SHAPE}) s WHERE dataset = {_q(dataset)})"
+    dup = f"(SELECT * FROM ({CHECK_DUPLICATES}) s WHERE dataset = {_q(dataset)})"
+    pop = f"(SELECT * FROM ({CHECK_POPULATED}) s WHERE dataset = {_q(dataset)})"
+    rng = f"(SELECT * FROM ({CHECK_RANGES}) s WHERE dataset = {_q(dataset)})"
+    return f"""
+SELECT CAST(position AS INTEGER) AS position, check_name, passed, CAST(observed AS BIGINT) AS observed FROM (
+  SELECT 1 AS position, 'has_rows' AS check_name, has_rows AS passed, rows AS observed FROM {shape} a
+  UNION ALL SELECT 2, 'min_columns', enough_columns, columns FROM {shape} b
+  UNION ALL SELECT 3, 'no_exact_duplicates', passed, duplicate_rows FROM {dup} c
+  UNION ALL SELECT 3 + row_number() OVER (ORDER BY CASE column_name WHEN 'Work_Location' THEN 1
+                WHEN 'Mental_Health_Condition' THEN 2 WHEN 'Age' THEN 3 ELSE 4 END),
+         'populated_' || column_name, passed, non_missing FROM {pop} d
+  UNION ALL SELECT (SELECT 3 + count(*) FROM {pop} e) + CASE column_name WHEN 'Age' THEN 1 ELSE 2 END,
+         CASE column_name WHEN 'Age' THEN 'age_in_range' ELSE 'hours_in_range' END, passed, violations FROM {rng} f
+) suite"""
+
+
+VALIDATE_REMOTE_SURVEY = _suite("remote")
+VALIDATE_TECH_SURVEY = _suite("tech")
+
+VALIDATION_REPORT = f"""
+WITH checks AS (
+  SELECT 'remote' AS dataset, check_name, passed FROM ({VALIDATE_REMOTE_SURVEY}) r
+  UNION ALL SELECT 'tech', check_name, passed FROM ({VALIDATE_TECH_SURVEY}) t),
+per AS (SELECT dataset, 'ALL' AS check_name, bool_and(passed) AS passed,
+               CAST(sum(CAST(passed AS INTEGER)) AS INTEGER) AS passed_checks,
+               CAST(count(*) AS INTEGER) AS total_checks FROM checks GROUP BY dataset)
+SELECT dataset, check_name, passed, CAST(passed AS INTEGER) AS passed_checks, 1 AS total_checks FROM checks
+UNION ALL SELECT * FROM per
+UNION ALL SELECT 'ALL', 'ALL', bool_and(passed), CAST(sum(passed_checks) AS INTEGER),
+                 CAST(sum(total_checks) AS INTEGER) FROM per"""
+
+
+# Star audits.
+
+def _rule_rows(table: str, rules) -> str:
+    return " UNION ALL ".join(
+        f"SELECT {_q(table)} AS table_name, {_q(rule)} AS rule, {_q(col)} AS column_name, "
+        f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS violations FROM {table}"
+        for rule, col, cond in rules)
+
+
+def _not_null(cols):
+    return [("not_null", c, f"{c} IS NULL") for c in cols]
+
+
+def _ranges(items):
+    return [("range", c, f"{c} IS NOT NULL AND {c} NOT BETWEEN {lo} AND {hi}") for c, lo, hi in items]
+
+
+def _lengths(items):
+    return [("length", c, f"{c} IS NOT NULL AND length({c}) > {n}") for c, n in items]
+
+
+AUDIT_ROW_CONSTRAINTS = " UNION ALL ".join([
+    _rule_rows("mart_time", _not_null(["time_id", "year", "month", "quarter", "half"])
+               + _ranges([("month", 1, 12), ("quarter", 1, 4), ("half", 1, 2)])),
+    _rule_rows("mart_work", _not_null(["work_id", "work_mode"])
+               + _lengths([("work_mode", 20), ("industry", 100), ("role", 100), ("company_size", 32)])),
+    _rule_rows("mart_demographics", _not_null(["demographic_id", "gender", "age_band"])
+               + _lengths([("gender", 20), ("age_band", 20), ("region", 50), ("country", 50)])),
+    _rule_rows("mart_support", _not_null(["support_id", "support_type", "available"])
+               + _lengths([("support_type", 50)])),
+    _rule_rows("mart_fact", _not_null(["employee_id", "work_id", "demographic_id", "time_id", "support_id",
+                                       "stress", "balance", "productivity", "wellbeing_index", "has_support"])
+               + _ranges([("stress", 1, 5), ("balance", 1, 5), ("productivity", 1, 5), ("satisfaction", 1, 5)])
+               + _lengths([("employee_id", 64)])),
+])
+
+
+def _key_audit(table: str, cols) -> str:
+    key = ", ".join(cols)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return f"""SELECT {_q(table)} AS table_name, {_q(','.join(cols))} AS key_columns,
+       CAST(count(*) FILTER (WHERE k > 1) AS BIGINT) AS repeated_keys,
+       CAST(coalesce(sum(k), 0) - count(*) AS BIGINT) AS extra_rows
+FROM (SELECT {key}, count(*) AS k FROM {table} WHERE {not_null} GROUP BY {key}) g"""
+
+
+AUDIT_UNIQUE_KEYS = " UNION ALL ".join([
+    _key_audit("mart_time", ["time_id"]), _key_audit("mart_time", ["year", "month"]),
+    _key_audit("mart_work", ["work_id"]),
+    _key_audit("mart_work", ["work_mode", "industry", "role", "company_size", "weekly_hours"]),
+    _key_audit("mart_demographics", ["demographic_id"]),
+    _key_audit("mart_demographics", ["gender", "age_band", "region", "country"]),
+    _key_audit("mart_support", ["support_id"]), _key_audit("mart_support", ["support_type", "available"]),
+])
+
+
+def _orphans(col: str, dim: str) -> str:
+    cond = f"f.{col} IS NOT NULL AND f.{col} NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)"
+    return f"""SELECT {_q(col)} AS column_name, CAST(count(*) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT f.{col}) AS BIGINT) AS orphan_keys FROM mart_fact f WHERE {cond}"""
+
+
+AUDIT_FOREIGN_KEYS = " UNION ALL ".join([
+    _orphans("work_id", "mart_work"), _orphans("demographic_id", "mart_demographics"),
+    _orphans("time_id", "mart_time"), _orphans("support_id", "mart_support"),
+])
+
+
 # Every query with a reference statement, by query name.
 REFERENCE_SQL = {
     "scan_remote_survey": SCAN_REMOTE_SURVEY,
@@ -501,4 +663,15 @@ REFERENCE_SQL = {
     "dashboard_stress_industry_gender": DASHBOARD_STRESS_INDUSTRY_GENDER,
     "dashboard_hours_vs_wellbeing": DASHBOARD_HOURS_VS_WELLBEING,
     "dashboard_worst_industries": DASHBOARD_WORST_INDUSTRIES,
+    "check_required_columns": CHECK_REQUIRED_COLUMNS,
+    "check_shape": CHECK_SHAPE,
+    "check_duplicates": CHECK_DUPLICATES,
+    "check_populated": CHECK_POPULATED,
+    "check_ranges": CHECK_RANGES,
+    "validate_remote_survey": VALIDATE_REMOTE_SURVEY,
+    "validate_tech_survey": VALIDATE_TECH_SURVEY,
+    "validation_report": VALIDATION_REPORT,
+    "audit_row_constraints": AUDIT_ROW_CONSTRAINTS,
+    "audit_unique_keys": AUDIT_UNIQUE_KEYS,
+    "audit_foreign_keys": AUDIT_FOREIGN_KEYS,
 }
