@@ -609,6 +609,15 @@ AUDIT_FOREIGN_KEYS = " UNION ALL ".join([
 ])
 
 
+STREAM_RECODED_RESPONSES = (
+    "SELECT response_id, work_mode, industry, role, company_size, weekly_hours, gender, age_band, region, country, "
+    "stress, balance, productivity, wellbeing_index, has_support, satisfaction, record_date "
+    f"FROM ({REMOTE_CONFORMED}) r")
+
+STREAM_MONTHLY_KPIS = f"""SELECT date_trunc('month', record_date)::DATE AS month, {N} AS n, {AVG_WELLBEING} AS avg_wellbeing,
+       {HIGH_STRESS} AS high_stress_pct, {SUPPORT} AS support_pct, {SUSTAINED} AS sustained_productivity_pct
+FROM ({REMOTE_CONFORMED}) r GROUP BY 1"""
+
 # Every query with a reference statement, by query name.
 REFERENCE_SQL = {
     "scan_remote_survey": SCAN_REMOTE_SURVEY,
@@ -674,4 +683,6 @@ REFERENCE_SQL = {
     "audit_row_constraints": AUDIT_ROW_CONSTRAINTS,
     "audit_unique_keys": AUDIT_UNIQUE_KEYS,
     "audit_foreign_keys": AUDIT_FOREIGN_KEYS,
+    "stream_recoded_responses": STREAM_RECODED_RESPONSES,
+    "stream_monthly_kpis": STREAM_MONTHLY_KPIS,
 }
