@@ -40,8 +40,6 @@ CONFORMED_COLUMNS = (
     "has_support", "satisfaction", "employee_id", "record_date",
 )
 
-_NULL_TEXT = F.lit(None).cast("string")
-
 
 def _col(df: DataFrame, name: str) -> Column | None:
     return F.col(f"`{name}`") if name in df.columns else None
@@ -109,7 +107,7 @@ def geography(df: DataFrame) -> tuple[Column, Column]:
 def measure_text(df: DataFrame, preferred: str, fallback: str | None) -> Column:
     """The raw text a score is computed from, with the fallback on a numeric 0 or an absent column."""
     second = _col(df, fallback) if fallback else None
-    second = _NULL_TEXT if second is None else second
+    second = F.lit(None).cast("string") if second is None else second
     first = _col(df, preferred)
     if first is None:
         return second
