@@ -91,24 +91,24 @@ DATE_LAYOUTS = (
 )
 
 
-def gender(cell: Column) -> Column:
-    """'Male', 'Female' or 'Other' from free text."""
-    n = norm(cell)
+def gender(cell: Column, n: Column | None = None) -> Column:
+    """'Male', 'Female' or 'Other' from free text (``n``: the cell already normalised)."""
+    n = norm(cell) if n is None else n
     return F.when(n.isin(*MALE_WORDS), "Male").when(n.isin(*FEMALE_WORDS), "Female").otherwise("Other")
 
 
-def age_band(cell: Column) -> Column:
+def age_band(cell: Column, value: Column | None = None) -> Column:
     """Age band of the whole age (truncated toward zero); 'Unknown' when not a number."""
-    age = truncate(number(cell))
+    age = truncate(number(cell) if value is None else value)
     expr = F.when(age.isNull(), "Unknown").when(age < 18, "Under 18")
     for upper, label in AGE_BANDS:
         expr = expr.when(age <= upper, label)
     return expr.otherwise("65+")
 
 
-def company_size(cell: Column, rules: Sequence = COMPANY_SIZE_RULES) -> Column:
+def company_size(cell: Column, rules: Sequence = COMPANY_SIZE_RULES, n: Column | None = None) -> Column:
     """Size label by substring rules on the normalised text; 'Unknown' otherwise."""
-    n = norm(cell)
+    n = norm(cell) if n is None else n
     expr = None
     for label, parts in rules:
         cond = None
@@ -132,9 +132,9 @@ def verbatim_or_unknown(cell: Column) -> Column:
     return F.coalesce(cell, F.lit("Unknown"))
 
 
-def weekly_hours(cell: Column) -> Column:
+def weekly_hours(cell: Column, value: Column | None = None) -> Column:
     """Whole weekly hours, rounded half away from zero; NULL outside the INT range or when unreadable."""
-    rounded = F.round(number(cell), 0)
+    rounded = F.round(number(cell) if value is None else value, 0)
     return F.when(rounded.between(-2147483648.0, 2147483647.0), rounded.cast("int"))
 
 
@@ -143,20 +143,25 @@ def clamp_score(value: Column) -> Column:
     return F.least(F.greatest(truncate(value), F.lit(1.0)), F.lit(5.0)).cast("int")
 
 
-def stress_score(text: Column, words: Sequence = STRESS_WORDS) -> Column:
-    """Stress 1..5: exact words, else a clamped number, else 3."""
-    n = norm(text)
-    value = number(text)
+def stress_score(text: Column, words: Sequence = STRESS_WORDS, n: Column | None = None,
+                 value: Column | None = None) -> Column:
+    """Stress 1..5: exact words, else a clamped number, else 3.
+
+    ``n`` and ``value`` may pass the text's normalised and numeric forms when
+    they are already columns, so they are computed once per row.
+    """
+    n = norm(text) if n is None else n
+    value = number(text) if value is None else value
     expr = F.when(text.isNull(), F.lit(DEFAULT_SCORE))
     for score, options in words:
         expr = expr.when(n.isin(*options), F.lit(score))
     return expr.when(value.isNotNull(), clamp_score(value)).otherwise(F.lit(DEFAULT_SCORE))
 
 
-def ladder_score(text: Column, rules: Sequence) -> Column:
+def ladder_score(text: Column, rules: Sequence, n: Column | None = None, value: Column | None = None) -> Column:
     """Score 1..5: a clamped number, else the first substring rule that matches, else 3."""
-    n = norm(text)
-    value = number(text)
+    n = norm(text) if n is None else n
+    value = number(text) if value is None else value
     expr = F.when(text.isNull(), F.lit(DEFAULT_SCORE)).when(value.isNotNull(), clamp_score(value))
     for score, parts in rules:
         cond = None
@@ -167,12 +172,14 @@ def ladder_score(text: Column, rules: Sequence) -> Column:
     return expr.otherwise(F.lit(DEFAULT_SCORE))
 
 
-def productivity_score(text: Column, rules: Sequence = PRODUCTIVITY_RULES) -> Column:
-    return ladder_score(text, rules)
+def productivity_score(text: Column, rules: Sequence = PRODUCTIVITY_RULES, n: Column | None = None,
+                       value: Column | None = None) -> Column:
+    return ladder_score(text, rules, n, value)
 
 
-def balance_score(text: Column, rules: Sequence = BALANCE_RULES) -> Column:
-    return ladder_score(text, rules)
+def balance_score(text: Column, rules: Sequence = BALANCE_RULES, n: Column | None = None,
+                  value: Column | None = None) -> Column:
+    return ladder_score(text, rules, n, value)
 
 
 def wellbeing_index(stress: Column, balance: Column, productivity: Column) -> Column:
@@ -202,9 +209,9 @@ def pseudonym(position: Column, age_text: Column | None, salt: str = "") -> Colu
     return F.substring(F.sha2(text, 256), 1, 16)
 
 
-def record_date(cell: Column, layouts: Sequence = DATE_LAYOUTS) -> Column:
+def record_date(cell: Column, layouts: Sequence = DATE_LAYOUTS, stripped: Column | None = None) -> Column:
     """A real calendar DATE from one of the accepted layouts, else NULL; a time of day is dropped."""
-    text = strip(cell)
+    text = strip(cell) if stripped is None else stripped
     expr = None
     for pattern, y, m, d in layouts:
         iso = F.concat_ws(

@@ -42,7 +42,11 @@ def norm(cell: Column) -> Column:
 
 def number(cell: Column) -> Column:
     """The finite DOUBLE value of a decimal numeral, else NULL."""
-    text = strip(cell)
+    return stripped_number(strip(cell))
+
+
+def stripped_number(text: Column) -> Column:
+    """As ``number`` for text already stripped of surrounding white space."""
     value = F.when(text.rlike(NUMERAL_PATTERN), text.try_cast("double"))
     return F.when(value.between(-_MAX_DOUBLE, _MAX_DOUBLE), value)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.functions import recode as R
-from wellmart.functions.text import number
+from wellmart.functions.text import number, strip, stripped_number
 from wellmart.operators.numbering import with_position
 
 # Source column preference per recoded value: first present column wins.
@@ -73,26 +73,6 @@ def role(df: DataFrame) -> Column:
     return F.lit("Unknown") if source is None else R.verbatim_or_unknown(source)
 
 
-def company_size(df: DataFrame) -> Column:
-    source = _first_present(df, COMPANY_SIZE_SOURCES)
-    return F.lit("Unknown") if source is None else R.company_size(source)
-
-
-def weekly_hours(df: DataFrame) -> Column:
-    source = _col(df, "Hours_Worked_Per_Week")
-    return F.lit(None).cast("int") if source is None else R.weekly_hours(source)
-
-
-def gender(df: DataFrame) -> Column:
-    source = _col(df, "Gender")
-    return F.lit("Other") if source is None else R.gender(source)
-
-
-def age_band(df: DataFrame) -> Column:
-    source = _col(df, "Age")
-    return F.lit("Unknown") if source is None else R.age_band(source)
-
-
 def geography(df: DataFrame) -> tuple[Column, Column]:
     """(region, country): country and state for the tech layout, else Region alone."""
     unknown = F.lit("Unknown")
@@ -130,31 +110,66 @@ def record_date(df: DataFrame) -> Column:
     return F.lit(None).cast("date") if source is None else R.record_date(source)
 
 
-def recoded_columns(df: DataFrame) -> dict[str, Column]:
-    """Every conformed column except the pseudonym, as expressions over ``df``."""
-    texts = measure_texts(df)
-    region, country = geography(df)
-    stress = R.stress_score(texts["stress_text"])
-    balance = R.balance_score(texts["balance_text"])
-    productivity = R.productivity_score(texts["productivity_text"])
-    return {
-        "work_mode": work_mode(df),
-        "industry": industry(df),
-        "role": role(df),
-        "company_size": company_size(df),
-        "weekly_hours": weekly_hours(df),
-        "gender": gender(df),
-        "age_band": age_band(df),
-        "region": region,
-        "country": country,
-        "stress": stress,
-        "balance": balance,
-        "productivity": productivity,
-        "wellbeing_index": R.wellbeing_index(stress, balance, productivity),
-        "has_support": has_support(df),
-        "satisfaction": R.productivity_score(texts["satisfaction_text"]),
-        "record_date": record_date(df),
+# Cells the rules read more than once per row, by helper key: each is stripped,
+# normalised and parsed as a number once, in its own projection.
+def _rule_cells(df: DataFrame) -> dict[str, Column]:
+    cells = {k: F.col(f"_{k}") for k in MEASURE_SOURCES}
+    for key, names in (("gender", ("Gender",)), ("age", ("Age",)), ("size", COMPANY_SIZE_SOURCES),
+                       ("hours", ("Hours_Worked_Per_Week",)), ("date", DATE_SOURCES)):
+        source = _first_present(df, names)
+        if source is not None:
+            cells[key] = source
+    return cells
+
+
+def prepare(survey: DataFrame) -> DataFrame:
+    """The survey with helper columns: measure texts and the stripped, normalised and numeric cells."""
+    texts = measure_texts(survey)
+    staged = survey.select("*", *[c.alias(f"_{k}") for k, c in texts.items()])
+    cells = _rule_cells(survey)
+    staged = staged.select("*", *[strip(c).alias(f"_s_{k}") for k, c in cells.items()])
+    return staged.select("*", *[F.lower(F.col(f"_s_{k}")).alias(f"_n_{k}") for k in cells],
+                         *[stripped_number(F.col(f"_s_{k}")).alias(f"_v_{k}") for k in cells])
+
+
+def _helpers(prepared: DataFrame, key: str):
+    if f"_s_{key}" not in prepared.columns:
+        return None
+    return F.col(f"_s_{key}"), F.col(f"_n_{key}"), F.col(f"_v_{key}")
+
+
+def recoded_columns(prepared: DataFrame) -> dict[str, Column]:
+    """Every conformed column except the pseudonym, as expressions over a ``prepare``d survey.
+
+    Scores are expressions of their own; ``wellbeing_index`` reads the score
+    columns ``stress``, ``balance`` and ``productivity`` of the same select
+    and is added by ``conform_survey`` in a later projection.
+    """
+    region, country = geography(prepared)
+    out = {
+        "work_mode": work_mode(prepared),
+        "industry": industry(prepared),
+        "role": role(prepared),
     }
+    size = _helpers(prepared, "size")
+    out["company_size"] = F.lit("Unknown") if size is None else R.company_size(size[0], n=size[1])
+    hours = _helpers(prepared, "hours")
+    out["weekly_hours"] = F.lit(None).cast("int") if hours is None else R.weekly_hours(hours[0], value=hours[2])
+    gender = _helpers(prepared, "gender")
+    out["gender"] = F.lit("Other") if gender is None else R.gender(gender[0], n=gender[1])
+    age = _helpers(prepared, "age")
+    out["age_band"] = F.lit("Unknown") if age is None else R.age_band(age[0], value=age[2])
+    out["region"], out["country"] = region, country
+    scores = {"stress": (R.stress_score, "stress_text"), "balance": (R.balance_score, "balance_text"),
+              "productivity": (R.productivity_score, "productivity_text"),
+              "satisfaction": (R.productivity_score, "satisfaction_text")}
+    for name, (rule, key) in scores.items():
+        _, n, v = _helpers(prepared, key)
+        out[name] = rule(F.col(f"_{key}"), n=n, value=v)
+    out["has_support"] = has_support(prepared)
+    date = _helpers(prepared, "date")
+    out["record_date"] = F.lit(None).cast("date") if date is None else R.record_date(date[0], stripped=date[0])
+    return out
 
 
 def with_survey_position(survey: DataFrame, out_col: str = "position") -> DataFrame:
@@ -174,8 +189,12 @@ def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "
     ``with_pseudonym`` the ranking pass is skipped and ``employee_id`` is left out.
     """
     source = with_survey_position(survey) if with_pseudonym else survey
-    exprs = recoded_columns(source)
+    prepared = prepare(source)
+    exprs = recoded_columns(prepared)
     if with_pseudonym:
-        exprs["employee_id"] = pseudonym_column(source, salt=salt)
+        exprs["employee_id"] = pseudonym_column(prepared, salt=salt)
+    recoded = prepared.select(F.col("response_id"), *[c.alias(name) for name, c in exprs.items()])
+    exprs = {name: F.col(name) for name in exprs}
+    exprs["wellbeing_index"] = R.wellbeing_index(F.col("stress"), F.col("balance"), F.col("productivity"))
     ordered = [c for c in CONFORMED_COLUMNS if c == "response_id" or c in exprs]
-    return source.select(*[F.col("response_id") if c == "response_id" else exprs[c].alias(c) for c in ordered])
+    return recoded.select(*[F.col("response_id") if c == "response_id" else exprs[c].alias(c) for c in ordered])

@@ -42,11 +42,13 @@ def per_response(spark: SparkSession, base_dir: str,
     return parts[0].unionByName(parts[1])
 
 
-def _recoded(names: list[str]) -> Callable[[DataFrame], list[Column]]:
-    def columns(survey: DataFrame) -> list[Column]:
-        exprs = C.recoded_columns(survey)
-        return [exprs[n].alias(n) for n in names]
-    return columns
+def recoded_per_response(spark: SparkSession, base_dir: str, names: list[str]) -> DataFrame:
+    """Conformed values ``names`` for every response of both surveys (unused columns are pruned)."""
+    parts = []
+    for name, survey in (("remote", remote_survey(spark, base_dir)), ("tech", tech_survey(spark, base_dir))):
+        conformed = C.conform_survey(survey, with_pseudonym=False)
+        parts.append(conformed.select(F.lit(name).alias("dataset"), "response_id", *names))
+    return parts[0].unionByName(parts[1])
 
 
 # Scans and extraction
@@ -70,35 +72,35 @@ def extract_surveys(spark: SparkSession, base_dir: str) -> DataFrame:
 # Per-response recoding rules over both surveys
 
 def recode_gender(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["gender"]))
+    return recoded_per_response(spark, base_dir, ["gender"])
 
 
 def band_age(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["age_band"]))
+    return recoded_per_response(spark, base_dir, ["age_band"])
 
 
 def recode_company_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["company_size"]))
+    return recoded_per_response(spark, base_dir, ["company_size"])
 
 
 def derive_work_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["work_mode"]))
+    return recoded_per_response(spark, base_dir, ["work_mode"])
 
 
 def derive_industry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["industry"]))
+    return recoded_per_response(spark, base_dir, ["industry"])
 
 
 def derive_role(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["role"]))
+    return recoded_per_response(spark, base_dir, ["role"])
 
 
 def coerce_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["weekly_hours"]))
+    return recoded_per_response(spark, base_dir, ["weekly_hours"])
 
 
 def derive_geography(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["region", "country"]))
+    return recoded_per_response(spark, base_dir, ["region", "country"])
 
 
 def parse_record_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,27 +112,27 @@ def select_measure_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_stress(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["stress"]))
+    return recoded_per_response(spark, base_dir, ["stress"])
 
 
 def score_productivity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["productivity"]))
+    return recoded_per_response(spark, base_dir, ["productivity"])
 
 
 def score_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["balance"]))
+    return recoded_per_response(spark, base_dir, ["balance"])
 
 
 def score_satisfaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["satisfaction"]))
+    return recoded_per_response(spark, base_dir, ["satisfaction"])
 
 
 def wellbeing_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["stress", "balance", "productivity", "wellbeing_index"]))
+    return recoded_per_response(spark, base_dir, ["stress", "balance", "productivity", "wellbeing_index"])
 
 
 def flag_support(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_response(spark, base_dir, _recoded(["has_support"]))
+    return recoded_per_response(spark, base_dir, ["has_support"])
 
 
 def pseudonymize_id(spark: SparkSession, base_dir: str) -> DataFrame:

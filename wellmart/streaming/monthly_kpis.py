@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wellmart.operators.conform import recoded_columns
+from wellmart.operators.conform import conform_survey
 from wellmart.plans.kpis import PARTIALS, finish
 from wellmart.sources.surveys import clean_survey
 from wellmart.streaming.sources import read_export_stream
@@ -24,9 +24,7 @@ MONTHLY_MEASURES = ["avg_wellbeing", "high_stress_pct", "support_pct", "sustaine
 
 
 def monthly_partials(cleaned: DataFrame) -> DataFrame:
-    exprs = recoded_columns(cleaned)
-    rows = cleaned.select(*[exprs[c].alias(c) for c in
-                            ("stress", "balance", "productivity", "wellbeing_index", "has_support", "record_date")])
+    rows = conform_survey(cleaned, with_pseudonym=False)
     month = F.trunc("record_date", "month").alias("month")
     return rows.groupBy(month).agg(*[make().alias(name) for name, make in PARTIALS.items()])
 
