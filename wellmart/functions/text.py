@@ -21,7 +21,8 @@ MISSING_TOKENS = (
 # forms such as '3d' and 'Infinity'.
 NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around cells: space, tab, line feed, carriage return, form feed, vertical tab.
+EDGE_SPACE = " \t\n\r\f\u000b"
 _MAX_DOUBLE = 1.7976931348623157e308
 
 
@@ -31,8 +32,8 @@ def missing_to_null(cell: Column) -> Column:
 
 
 def strip(cell: Column) -> Column:
-    """Remove all surrounding white space (spaces, tabs, line breaks); ``trim`` only removes spaces."""
-    return F.regexp_replace(cell, _EDGE_SPACE, "")
+    """Remove all surrounding white space (spaces, tabs, line breaks), not only spaces."""
+    return F.trim(cell, F.lit(EDGE_SPACE))
 
 
 def norm(cell: Column) -> Column:

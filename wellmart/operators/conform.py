@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wellmart.functions import recode as R
 from wellmart.functions.text import number, strip, stripped_number
 from wellmart.operators.numbering import with_position
+from wellmart.operators.partitioning import spread
 
 # Source column preference per recoded value: first present column wins.
 WORK_MODE_SOURCES = ("Work_Location", "remote_work")
@@ -172,9 +173,9 @@ def recoded_columns(prepared: DataFrame) -> dict[str, Column]:
     return out
 
 
-def with_survey_position(survey: DataFrame, out_col: str = "position") -> DataFrame:
+def with_survey_position(survey: DataFrame, out_col: str = "position", total: int | None = None) -> DataFrame:
     """Add each row's 0-based position in its survey, ordered by response_id."""
-    return with_position(survey, "response_id", out_col)
+    return with_position(survey, "response_id", out_col, total=total)
 
 
 def pseudonym_column(df: DataFrame, position_col: str = "position", salt: str = "") -> Column:
@@ -185,16 +186,23 @@ def pseudonym_column(df: DataFrame, position_col: str = "position", salt: str =
 def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "") -> DataFrame:
     """One conformed row per survey row, repeats kept, in the conformed column order.
 
-    ``survey`` is a cleaned export (see ``wellmart.sources.surveys``). Without
-    ``with_pseudonym`` the ranking pass is skipped and ``employee_id`` is left out.
+    ``survey`` is a cleaned export (see ``wellmart.sources.surveys``). The
+    recoding runs in parallel over the survey's partitions; the ranking pass
+    for the pseudonym then works on the recoded rows. Without
+    ``with_pseudonym`` that pass is skipped and ``employee_id`` is left out.
     """
-    source = with_survey_position(survey) if with_pseudonym else survey
-    prepared = prepare(source)
+    prepared = prepare(spread(survey, "response_id"))
     exprs = recoded_columns(prepared)
+    extra = []
     if with_pseudonym:
-        exprs["employee_id"] = pseudonym_column(prepared, salt=salt)
-    recoded = prepared.select(F.col("response_id"), *[c.alias(name) for name, c in exprs.items()])
+        age = _col(prepared, "Age")
+        extra = [(F.lit(None).cast("string") if age is None else age).alias("_age_text")]
+    recoded = prepared.select(F.col("response_id"), *[c.alias(name) for name, c in exprs.items()], *extra)
     exprs = {name: F.col(name) for name in exprs}
     exprs["wellbeing_index"] = R.wellbeing_index(F.col("stress"), F.col("balance"), F.col("productivity"))
+    if with_pseudonym:
+        recoded = with_survey_position(recoded, total=survey.count())
+        age_text = F.col("_age_text") if "Age" in survey.columns else None
+        exprs["employee_id"] = R.pseudonym(F.col("position"), age_text, salt=salt)
     ordered = [c for c in CONFORMED_COLUMNS if c == "response_id" or c in exprs]
     return recoded.select(*[F.col("response_id") if c == "response_id" else exprs[c].alias(c) for c in ordered])

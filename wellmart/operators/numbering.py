@@ -15,24 +15,35 @@ from pyspark.sql import functions as F
 
 from wellmart.session import materialize as checkpoint_table
 
+# Largest range numbered by one task, and the size below which ranges are not split further.
 ROWS_PER_RANGE = 2_000_000
+MIN_RANGE_ROWS = 1_000_000
 
 
-def with_position(df: DataFrame, order_col: str, out_col: str,
-                  rows_per_range: int = ROWS_PER_RANGE, materialize: bool = False) -> DataFrame:
+def range_size(total: int, cores: int, rows_per_range: int | None = None) -> int:
+    """Rows per range: enough ranges to use every core, none above ``ROWS_PER_RANGE``."""
+    if rows_per_range:
+        return rows_per_range
+    return min(ROWS_PER_RANGE, max(MIN_RANGE_ROWS, -(-total // max(cores, 1))))
+
+
+def with_position(df: DataFrame, order_col: str, out_col: str, rows_per_range: int | None = None,
+                  materialize: bool = False, total: int | None = None) -> DataFrame:
     """Add ``out_col``: the number of rows whose ``order_col`` is smaller.
 
-    ``order_col`` must be unique and non-null. With ``materialize`` the input is
-    checkpointed before its several passes (use it when the input is an
+    ``order_col`` must be unique and non-null. ``total`` may pass the row count
+    when the caller knows it cheaply. With ``materialize`` the input is written
+    to the shared folder before its several passes (use it when the input is an
     expensive derived table).
     """
-    total = df.count()
-    ranges = max(1, -(-total // rows_per_range))
+    total = df.count() if total is None else total
+    size = range_size(total, df.sparkSession.sparkContext.defaultParallelism, rows_per_range)
+    ranges = max(1, -(-total // size))
     if ranges == 1:
-        # One range: a single task numbers at most rows_per_range rows.
+        # One range: a single task numbers at most MIN_RANGE_ROWS (or the given range size) rows.
         return df.withColumn(out_col, F.row_number().over(Window.orderBy(order_col)) - 1)
     if materialize:
-        df = checkpoint_table(df)
+        df = checkpoint_table(df, "ranked-input")
     key, bucket = "_position_key", "_position_range"
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))))
@@ -50,7 +61,7 @@ def with_position(df: DataFrame, order_col: str, out_col: str,
 
 
 def number_first_appearance(df: DataFrame, attrs: list[str], order_col: str, id_col: str = "id",
-                            rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                            rows_per_range: int | None = None) -> DataFrame:
     """Distinct ``attrs`` tuples numbered 1..n in order of their first ``order_col``.
 
     Nulls compare equal and text compares exactly. The grouping combines

@@ -169,9 +169,9 @@ def dim_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_exact_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    attributes = C.conform_survey(remote_survey(spark, base_dir), with_pseudonym=False)
-    work = materialize(D.dim_work(attributes))
-    demographics = materialize(D.dim_demographics(attributes))
+    attributes = materialize(C.conform_survey(remote_survey(spark, base_dir), with_pseudonym=False), "conformed")
+    work = materialize(D.dim_work(attributes), "dim-work")
+    demographics = materialize(D.dim_demographics(attributes), "dim-demographics")
     keyed = L.attach_exact_key(attributes, work, D.WORK_ATTRS, "work_id")
     keyed = L.attach_exact_key(keyed, demographics, D.DEMOGRAPHIC_ATTRS, "demographic_id")
     return keyed.select("response_id", "work_id", "demographic_id")
@@ -179,9 +179,9 @@ def lookup_exact_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_best_match(spark: SparkSession, base_dir: str) -> DataFrame:
     survey = remote_survey(spark, base_dir)
-    attributes = C.conform_survey(survey, with_pseudonym=False)
-    work = materialize(D.dim_work(attributes))
-    demographics = materialize(D.dim_demographics(attributes))
+    attributes = materialize(C.conform_survey(survey, with_pseudonym=False), "conformed")
+    work = materialize(D.dim_work(attributes), "dim-work")
+    demographics = materialize(D.dim_demographics(attributes), "dim-demographics")
     keyed = FT.reference_keys(survey.select("response_id"), survey, work, demographics)
     return keyed.select("response_id", "work_id", "demographic_id")
 

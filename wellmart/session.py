@@ -53,7 +53,13 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, label: str = "table"):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of a derived table that later steps read several times;
+    the written files survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
