@@ -183,13 +183,15 @@ def pseudonym_column(df: DataFrame, position_col: str = "position", salt: str =
     return R.pseudonym(F.col(position_col), age, salt=salt)
 
 
-def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "") -> DataFrame:
+def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "", carry=()) -> DataFrame:
     """One conformed row per survey row, repeats kept, in the conformed column order.
 
     ``survey`` is a cleaned export (see ``wellmart.sources.surveys``). The
     recoding runs in parallel over the survey's partitions; the ranking pass
     for the pseudonym then works on the recoded rows. Without
     ``with_pseudonym`` that pass is skipped and ``employee_id`` is left out.
+    Raw cells named in ``carry`` follow as ``_raw_<name>`` columns (NULL when
+    the survey lacks them), for lookups on raw fields.
     """
     prepared = prepare(spread(survey, "response_id"))
     exprs = recoded_columns(prepared)
@@ -197,6 +199,8 @@ def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "
     if with_pseudonym:
         age = _col(prepared, "Age")
         extra = [(F.lit(None).cast("string") if age is None else age).alias("_age_text")]
+    extra += [F.col(f"`{c}`").alias(f"_raw_{c}") if c in survey.columns
+              else F.lit(None).cast("string").alias(f"_raw_{c}") for c in carry]
     recoded = prepared.select(F.col("response_id"), *[c.alias(name) for name, c in exprs.items()], *extra)
     exprs = {name: F.col(name) for name in exprs}
     exprs["wellbeing_index"] = R.wellbeing_index(F.col("stress"), F.col("balance"), F.col("productivity"))
@@ -205,4 +209,6 @@ def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "
         age_text = F.col("_age_text") if "Age" in survey.columns else None
         exprs["employee_id"] = R.pseudonym(F.col("position"), age_text, salt=salt)
     ordered = [c for c in CONFORMED_COLUMNS if c == "response_id" or c in exprs]
-    return recoded.select(*[F.col("response_id") if c == "response_id" else exprs[c].alias(c) for c in ordered])
+    carried = [F.col(f"_raw_{c}") for c in carry]
+    return recoded.select(*[F.col("response_id") if c == "response_id" else exprs[c].alias(c) for c in ordered],
+                          *carried)

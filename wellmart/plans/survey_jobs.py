@@ -182,8 +182,8 @@ def lookup_best_match(spark: SparkSession, base_dir: str) -> DataFrame:
     attributes = materialize(C.conform_survey(survey, with_pseudonym=False), "conformed")
     work = materialize(D.dim_work(attributes), "dim-work")
     demographics = materialize(D.dim_demographics(attributes), "dim-demographics")
-    keyed = FT.reference_keys(survey.select("response_id"), survey, work, demographics)
-    return keyed.select("response_id", "work_id", "demographic_id")
+    probes = survey.select("response_id", *FT.raw_probe_columns(survey))
+    return FT.best_match_keys(probes, work, demographics).select("response_id", "work_id", "demographic_id")
 
 
 def lookup_support_key(spark: SparkSession, base_dir: str) -> DataFrame:

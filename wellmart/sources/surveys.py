@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellmart.functions.text import clean_columns
+from wellmart.operators.partitioning import spread
 
 # Export bookkeeping columns, passed through unchanged and never counted as answers.
 EXPORT_COLUMNS = ("response_id", "source_file", "line_no", "received_at")
@@ -86,7 +87,10 @@ def read_survey(spark: SparkSession, path: str, fmt: str = "parquet", multi_line
     """Read and clean a survey export stored as CSV or Parquet."""
     if fmt == "csv":
         return read_survey_csv(spark, path, multi_line=multi_line)
-    return clean_survey(spark.read.format(fmt).load(path))
+    raw = spark.read.format(fmt).load(path)
+    if "response_id" in raw.columns:
+        raw = spread(raw, "response_id")
+    return clean_survey(raw)
 
 
 def table_path(base_dir: str, name: str) -> str:
