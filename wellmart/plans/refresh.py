@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from wellmart.operators import quality as Q
 from wellmart.operators.facts import build_star
+from wellmart.session import materialize
 from wellmart.sources import sinks
 from wellmart.sources.surveys import extract_surveys
 
@@ -26,7 +27,7 @@ def etl_full_refresh(spark: SparkSession, remote_path: str, tech_path: str, csv_
                      fmt: str = "parquet", salt: str = "") -> tuple[DataFrame, DataFrame]:
     """Run the whole job; return (what was written per table, the validation report).
 
-    The report is logged and kept but never stops the job. An empty remote
+    The report is logged and written to the shared folder but never stops the job. An empty remote
     survey stops it before anything is written (empty result). Otherwise the
     five star tables are built from the remote survey and replaced, dimensions
     before the fact, in the database when every load succeeds, else as CSV
@@ -37,8 +38,9 @@ def etl_full_refresh(spark: SparkSession, remote_path: str, tech_path: str, csv_
     remote, tech = surveys["remote"], surveys["tech"]
     for survey, spec in ((remote, Q.REMOTE_SPEC), (tech, Q.TECH_SPEC)):
         Q.check_required_columns(spark, survey, spec)
-    report = Q.validation_report({"remote": Q.validate_survey(remote, Q.REMOTE_SPEC),
-                                  "tech": Q.validate_survey(tech, Q.TECH_SPEC)}).cache()
+    # The report is kept as a small table in the shared folder and read from there.
+    report = materialize(Q.validation_report({"remote": Q.validate_survey(remote, Q.REMOTE_SPEC),
+                                              "tech": Q.validate_survey(tech, Q.TECH_SPEC)}), "validation-report")
     Q.log_report(report)
     if remote.isEmpty():
         log.warning("the remote survey has no rows; nothing is written")
