@@ -19,7 +19,7 @@ from wellmart.sources.surveys import read_table, table_path
 
 STAR_ORDER = (TIME, WORK, DEMOGRAPHICS, SUPPORT, FACT)
 
-# Settings of the project's database; the password comes from the environment.
+# Settings of the mart's database; the password comes from the environment.
 DEFAULT_DATABASE = sinks.JdbcSettings(user="wellmart", password=os.environ.get("WELLMART_DB_PASSWORD", "wellmart"),
                                       database="wellmart")
 
