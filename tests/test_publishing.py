@@ -109,3 +109,15 @@ def test_csv_reader_keeps_cells_verbatim(spark, scratch):
         (1, " m ", None, 'line one\nline "two", end'), (2, None, None, "plain"), (3, "none", " NA", None)]
     with pytest.raises(Exception):
         scan_tech_survey(spark, os.path.join(scratch, "absent.csv"), fmt="csv").count()
+
+
+def test_star_tables_are_typed_and_commented(spark, scratch):
+    created = catalog.create_star_tables(spark, os.path.join(scratch, "tables"))
+    assert created == ["dim_time", "dim_work", "dim_demographics", "dim_support", "fact_wellbeing"]
+    described = {r["col_name"]: (r["data_type"], r["comment"]) for r in spark.sql("DESCRIBE TABLE fact_wellbeing").collect()}
+    assert described["wellbeing_index"][0] == "double" and described["employee_id"][1] == "16-hex-digit pseudonym"
+    spark.createDataFrame([(49, 2024, 1, 1, 1)], "time_id long, year int, month int, quarter int, half int") \
+        .write.insertInto("dim_time")
+    assert spark.table("dim_time").count() == 1
+    catalog.create_star_tables(spark, os.path.join(scratch, "tables2"))
+    assert spark.table("dim_time").count() == 0
