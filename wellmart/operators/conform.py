@@ -173,9 +173,12 @@ def recoded_columns(prepared: DataFrame) -> dict[str, Column]:
     return out
 
 
-def with_survey_position(survey: DataFrame, out_col: str = "position", total: int | None = None) -> DataFrame:
-    """Add each row's 0-based position in its survey, ordered by response_id."""
-    return with_position(survey, "response_id", out_col, total=total)
+def with_survey_position(rows: DataFrame, survey: DataFrame, out_col: str = "position") -> DataFrame:
+    """Add to survey-derived ``rows`` each response's 0-based position in ``survey``, ordered by response_id.
+
+    Only the ids are numbered; the positions then meet the rows on response_id.
+    """
+    return rows.join(with_position(survey.select("response_id"), "response_id", out_col), "response_id")
 
 
 def pseudonym_column(df: DataFrame, position_col: str = "position", salt: str = "") -> Column:
@@ -187,8 +190,8 @@ def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "
     """One conformed row per survey row, repeats kept, in the conformed column order.
 
     ``survey`` is a cleaned export (see ``wellmart.sources.surveys``). The
-    recoding runs in parallel over the survey's partitions; the ranking pass
-    for the pseudonym then works on the recoded rows. Without
+    recoding runs in parallel over the survey's partitions; the
+    positions behind the pseudonym are computed from the ids alone. Without
     ``with_pseudonym`` that pass is skipped and ``employee_id`` is left out.
     Raw cells named in ``carry`` follow as ``_raw_<name>`` columns (NULL when
     the survey lacks them), for lookups on raw fields.
@@ -205,7 +208,7 @@ def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "
     exprs = {name: F.col(name) for name in exprs}
     exprs["wellbeing_index"] = R.wellbeing_index(F.col("stress"), F.col("balance"), F.col("productivity"))
     if with_pseudonym:
-        recoded = with_survey_position(recoded, total=survey.count())
+        recoded = with_survey_position(recoded, survey)
         age_text = F.col("_age_text") if "Age" in survey.columns else None
         exprs["employee_id"] = R.pseudonym(F.col("position"), age_text, salt=salt)
     ordered = [c for c in CONFORMED_COLUMNS if c == "response_id" or c in exprs]

@@ -1,73 +1,54 @@
 """Dense positions and surrogate keys without a global sort into one task.
 
-A position is the 0-based rank of a row by a unique, non-null ordering column.
-Rows are cut into ranges of the ordering column by approximate quantiles; each
-range is numbered by a window of its own, and a small table of cumulative
-range counts supplies the offsets. The result is exact whatever the quantile
-error, because ranges only decide which task numbers a row.
+Rows are range-partitioned by the ordering columns, sorted within partitions
+and written once together with their place in their partition. Adding the
+number of rows in the partitions before gives the position. The same plan runs
+at every size; only one count per partition meets in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellmart.session import materialize as checkpoint_table
+from wellmart.session import materialize
 
-# Largest range numbered by one task, and the size below which ranges are not split further.
-ROWS_PER_RANGE = 2_000_000
-MIN_RANGE_ROWS = 1_000_000
+# monotonically_increasing_id() keeps the partition number above this many bits of row number.
+_ROW_BITS = 33
 
 
-def range_size(total: int, cores: int, rows_per_range: int | None = None) -> int:
-    """Rows per range: enough ranges to use every core, none above ``ROWS_PER_RANGE``."""
-    if rows_per_range:
-        return rows_per_range
-    return min(ROWS_PER_RANGE, max(MIN_RANGE_ROWS, -(-total // max(cores, 1))))
+def with_position(df: DataFrame, order_by: str | list[str | Column], out_col: str) -> DataFrame:
+    """Add ``out_col``: the 0-based rank of the row by the ordering columns.
 
-
-def with_position(df: DataFrame, order_col: str, out_col: str, rows_per_range: int | None = None,
-                  materialize: bool = False, total: int | None = None) -> DataFrame:
-    """Add ``out_col``: the number of rows whose ``order_col`` is smaller.
-
-    ``order_col`` must be unique and non-null. ``total`` may pass the row count
-    when the caller knows it cheaply. With ``materialize`` the input is written
-    to the shared folder before its several passes (use it when the input is an
-    expensive derived table).
+    Rows that tie on all ordering columns get different, adjacent positions,
+    fixed when the table is written. An empty input gives an empty result.
+    The input runs twice, once to find the ranges and once to be written, so
+    pass a stored table or a cheap projection, with only the columns needed.
     """
-    total = df.count() if total is None else total
-    size = range_size(total, df.sparkSession.sparkContext.defaultParallelism, rows_per_range)
-    ranges = max(1, -(-total // size))
-    if ranges == 1:
-        # One range: a single task numbers at most MIN_RANGE_ROWS (or the given range size) rows.
-        return df.withColumn(out_col, F.row_number().over(Window.orderBy(order_col)) - 1)
-    if materialize:
-        df = checkpoint_table(df, "ranked-input")
-    key, bucket = "_position_key", "_position_range"
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))))
-    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
-    keyed = df.withColumn(key, F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol=key, outputCol=bucket).transform(keyed).drop(key)
-    # One row per range: the range count is bounded by total / rows_per_range.
-    counts = bucketed.groupBy(bucket).agg(F.count(F.lit(1)).alias("_range_rows"))
-    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(bucket, F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_range_offset"))
-    within = Window.partitionBy(bucket).orderBy(order_col)
-    return (bucketed.join(F.broadcast(offsets), bucket)
-            .withColumn(out_col, F.col("_range_offset") + F.row_number().over(within) - 1)
-            .drop(bucket, "_range_offset"))
-
-
-def number_first_appearance(df: DataFrame, attrs: list[str], order_col: str, id_col: str = "id",
-                            rows_per_range: int | None = None) -> DataFrame:
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    place, part = "_place", "_part"
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn(place, F.monotonically_increasing_id()))
+    stored = materialize(placed, "numbered")
+    # A bit mask would need a literal beyond an int; subtracting the partition's first id gives the row number.
+    split = (stored.withColumn(part, F.shiftright(place, _ROW_BITS).cast("int"))
+             .withColumn(place, F.col(place) - F.shiftleft(F.shiftright(place, _ROW_BITS), _ROW_BITS)))
+    counts = split.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition of the written table, whatever the number of rows.
+    return (split.join(F.broadcast(offsets), part)
+            .withColumn(out_col, F.col(place) + F.col("_offset"))
+            .drop(place, part, "_offset"))
+
+
+def number_first_appearance(df: DataFrame, attrs: list[str], order_col: str, id_col: str = "id") -> DataFrame:
     """Distinct ``attrs`` tuples numbered 1..n in order of their first ``order_col``.
 
     Nulls compare equal and text compares exactly. The grouping combines
     map-side, so a tuple held by a large share of rows costs no more than others.
     """
     first = "_first_seen"
-    tuples = df.groupBy(*attrs).agg(F.min(order_col).alias(first))
-    numbered = with_position(tuples, first, id_col, rows_per_range=rows_per_range, materialize=True)
+    tuples = materialize(df.groupBy(*attrs).agg(F.min(order_col).alias(first)), "distinct-tuples")
+    numbered = with_position(tuples, first, id_col)
     return numbered.select(*attrs, (F.col(id_col) + 1).cast("bigint").alias(id_col))
