@@ -2,13 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmart.llm import exact_dedup, mixing, sharding
+from wellmart.llm import exact_dedup, lattice_lm, mixing, packing, secrets, sharding
 from wellmart.sources.surveys import read_table
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer file's content, from the folder given or named by TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in the documents, with their positions."""
+    return secrets.scan_secrets(read_table(spark, base_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable two language models find each document; a seventh of the documents is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = lattice_lm.score_documents(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack the tokenized documents into sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are copies of one another but for white space, and which one stays."""
     return exact_dedup.deduplicate_exact(read_table(spark, base_dir, "documents"))
