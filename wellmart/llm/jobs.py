@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmart.llm import exact_dedup, lattice_lm, mixing, packing, secrets, sharding
+from wellmart.llm import exact_dedup, lattice_lm, mixing, near_dedup, packing, secret_scan, sharding, vector_dedup
 from wellmart.sources.surveys import read_table
 
 
@@ -19,7 +19,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passwords, keys and tokens in the documents, with their positions."""
-    return secrets.scan_secrets(read_table(spark, base_dir, "documents"))
+    return secret_scan.scan_secrets(read_table(spark, base_dir, "documents"))
 
 
 def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,3 +49,13 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     placed, _ = sharding.shard_by_slots(read_table(spark, base_dir, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents share three quarters of their five-word shingles, directly or through others."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which embeddings nearly point the same way, directly or through others."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
