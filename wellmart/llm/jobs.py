@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmart.llm import exact_dedup, lattice_lm, mixing, near_dedup, packing, secret_scan, sharding, vector_dedup
+from wellmart.llm import exact_dedup, lattice_lm, mixing, near_dedup, packing, repeated_passages, secret_scan, sharding, vector_dedup
 from wellmart.sources.surveys import read_table
 
 
@@ -59,3 +59,8 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which embeddings nearly point the same way, directly or through others."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document without passages of 200 bytes that occur elsewhere too."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, base_dir, "documents"))
