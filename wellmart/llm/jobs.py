@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmart.llm import exact_dedup, lattice_lm, mixing, near_dedup, packing, repeated_passages, secret_scan, sharding, vector_dedup
+from wellmart.llm import exact_dedup, language_id, lattice_lm, mixing, near_dedup, packing, repeated_passages, secret_scan, sharding, vector_dedup
 from wellmart.sources.surveys import read_table
 
 
@@ -64,3 +64,17 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of each document without passages of 200 bytes that occur elsewhere too."""
     return repeated_passages.remove_repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def language_model(spark: SparkSession, base_dir: str) -> dict:
+    """Trigram probabilities by language, learnt from labelled documents."""
+    return language_id.learn_trigrams(read_table(spark, base_dir, "documents").select(F.col("doc_id").alias("id"), "text", "lang"))
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each web page by its text, markup, address and host."""
+    pages = read_table(spark, base_dir, "pages")
+    evidence = language_id.page_evidence(F.col("url"), F.col("html"))
+    rows = pages.select("page_id", *[column.alias(name) for name, column in evidence.items()])
+    return language_id.identify_language(rows, language_model(spark, base_dir), "page_id", "text",
+                                         *(F.col(name) for name in ("declared", "suffix", "host", "domain")))

@@ -27,7 +27,14 @@ from wellmart.session import materialize
 SHINGLE, SIMILARITY = 5, 75
 
 # Minhash values in a signature, bits of each, and values in a chunk.
-VALUES, BITS, CHUNK = 40, 16, 4
+VALUES, BITS, CHUNK = 32, 16, 4
+
+# Signatures that differ in more values are not compared on their sets. Texts of similarity 0.75
+# differ in 8 of 32 values on average, and in more than 20 less than once in a million pairs.
+FAR = 20
+
+# Bytes kept of each 64-bit shingle hash when sets are compared.
+HASH_BYTES = 6
 
 # Rounds in which candidates are compared with a hub only, and members compared with one hub in one task.
 HUB_ROUNDS, MEMBERS = 2, 64
@@ -55,46 +62,81 @@ def shingle_set(text: str | None, hashes: WordHashes, size: int = SHINGLE) -> np
     return np.unique(mix(total))
 
 
-def index_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys under which a text is indexed: each chunk of the signature without each of its values."""
+def signature_of(shingles: np.ndarray) -> np.ndarray:
+    """The text's minhash values."""
     signature = np.full(VALUES, 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 4096):
         np.minimum(signature, (shingles[None, at:at + 4096] * FACTORS[:, None]).min(axis=1), out=signature)
-    chunks = (signature >> np.uint64(64 - BITS)).reshape(-1, CHUNK) + np.uint64(1)
+    return (signature >> np.uint64(64 - BITS)).astype(np.uint16)
+
+
+def index_keys(signature: np.ndarray) -> np.ndarray:
+    """Keys under which a text is indexed: each chunk of the signature without each of its values."""
+    chunks = signature.astype(np.uint64).reshape(-1, CHUNK) + np.uint64(1)
     parts = chunks * MIXERS[:CHUNK]
     keys = parts.sum(axis=1, dtype=np.uint64)[:, None] - parts
     places = np.arange(keys.size, dtype=np.uint64).reshape(keys.shape)
     return mix(keys + places * MIXERS[-3]).ravel().view(np.int64)
 
 
+def node_of(shingles: np.ndarray) -> int | None:
+    """A 64-bit digest by which equal sets are one node; None for an empty set."""
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
+
+
+def pack_set(shingles: np.ndarray) -> bytes:
+    """The leading ``HASH_BYTES`` bytes of each hash."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:].tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
+    out[:, 8 - HASH_BYTES:] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    return out.view(np.uint64).ravel()
+
+
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """Per document: number of shingles, a digest of its set (null if empty) and index keys."""
+    """Per document: number of shingles, the node of its set (null if empty), signature and index keys."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 sets = [shingle_set(text, hashes) for text in part.column(1).to_pylist()]
+                signatures = [signature_of(s) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                     pa.array([index_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "node", "keys"])
+                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(node_of, sets), pa.int64()),
+                     pa.array([None if s is None else s.tobytes() for s in signatures], pa.binary()),
+                     pa.array([None if s is None else index_keys(s) for s in signatures], pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "node", "signature", "keys"])
 
-    return docs.mapInArrow(sketch, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node binary, keys array<long>")
+    return docs.mapInArrow(sketch, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, signature binary, keys array<long>")
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shingle sets of the documents in ``wanted`` (of_id), one row per distinct set."""
+    """Shingle sets of the documents in ``wanted`` (of_id)."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                sets = [shingle_set(text, hashes).tobytes() for text in batch.column(0).slice(at, 256).to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()), pa.array(sets, pa.binary())],
+                sets = [shingle_set(text, hashes) for text in batch.column(0).slice(at, 256).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(map(node_of, sets), pa.int64()), pa.array(map(pack_set, sets), pa.binary())],
                                                  names=["node", "shingles"])
 
-    return docs.join(wanted, F.col("doc_id") == F.col("of_id"), "left_semi").select("text").mapInArrow(build, "node binary, shingles binary")
+    return docs.join(wanted, F.col("doc_id") == F.col("of_id"), "left_semi").select("text").mapInArrow(build, "node long, shingles binary")
+
+
+def close_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose signatures differ in at most ``FAR`` values."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, VALUES) for c in (2, 3))
+            yield batch.select(["a", "b"]).filter(pa.array((one != two).sum(axis=1) <= FAR))
+
+    one = nodes.select(F.col("node").alias("n1"), F.col("signature").alias("s1"))
+    two = nodes.select(F.col("node").alias("n2"), F.col("signature").alias("s2"))
+    return (pairs.join(one, F.col("a") == F.col("n1")).join(two, F.col("b") == F.col("n2")).select("a", "b", "s1", "s2")
+            .mapInArrow(compare, "a long, b long"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -114,27 +156,27 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARIT
     def compare(members: pa.Table, hub: pa.Table) -> pa.Table:
         found: tuple[list, list] = ([], [])
         if hub.num_rows:
-            own = np.frombuffer(hub.column("own")[0].as_py(), np.uint64)
+            own = unpack_set(hub.column("own")[0].as_py())
             for a, b, shingles in zip(*(members.column(c).to_pylist() for c in ("hub", "b", "shingles"))):
-                other = np.frombuffer(shingles, np.uint64)
+                other = unpack_set(shingles)
                 common = len(np.intersect1d(own, other, assume_unique=True))
                 if 100 * common >= similarity * (len(own) + len(other) - common):
                     found[0].append(a)
                     found[1].append(b)
-        return pa.table([pa.array(c, pa.binary()) for c in found], names=["a", "b"])
+        return pa.table([pa.array(c, pa.int64()) for c in found], names=["a", "b"])
 
-    return members.groupBy("hub", "part").cogroup(hubs.groupBy("of", "of_part")).applyInArrow(compare, "a binary, b binary")
+    return members.groupBy("hub", "part").cogroup(hubs.groupBy("of", "of_part")).applyInArrow(compare, "a long, b long")
 
 
 def link_texts(docs: DataFrame, sketches: DataFrame, similarity: int = SIMILARITY) -> DataFrame | None:
     """Components of similar texts as (node, component), or None if nothing is similar."""
-    nodes = sketches.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "keys")).alias("x"))
-    nodes = materialize(nodes.select("node", "x.doc_id", "x.keys"), "texts")
-    entries = nodes.select("node", "doc_id", F.explode("keys").alias("key"))
+    nodes = sketches.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("keys").alias("keys"))
+    nodes = materialize(nodes, "texts")
+    entries = nodes.select("node", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select(F.col("key").alias("of_key"))
-    met = materialize(entries.join(shared, F.col("key") == F.col("of_key")).select("key", "node", "doc_id"), "met")
-    sets = full_sets(docs, met.select(F.col("doc_id").alias("of_id")).distinct()).dropDuplicates(["node"])
-    sets = materialize(sets, "shingle-sets")
+    met = materialize(entries.join(shared, F.col("key") == F.col("of_key")).select("key", "node"), "met")
+    wanted = nodes.join(met.select(F.col("node").alias("n")).distinct(), F.col("node") == F.col("n"), "left_semi")
+    sets = materialize(full_sets(docs, wanted.select(F.col("doc_id").alias("of_id"))), "shingle-sets")
     links, components = None, None
     for turn in range(HUB_ROUNDS + 1):
         if components is None:
@@ -154,7 +196,7 @@ def link_texts(docs: DataFrame, sketches: DataFrame, similarity: int = SIMILARIT
             one = inside.select("key", F.col("node").alias("a"), F.col("component").alias("ca"))
             two = placed.select(F.col("key").alias("k"), F.col("node").alias("b"), F.col("component").alias("cb"))
             pairs = one.join(two, (F.col("key") == F.col("k")) & (F.col("ca") < F.col("cb"))).select("a", "b").distinct()
-        new = materialize(similar_pairs(pairs, sets, similarity), "links")
+        new = materialize(similar_pairs(close_pairs(pairs, nodes), sets, similarity), "links")
         links = new if links is None else links.union(new)
         if not new.isEmpty():
             components = connected_components(links)
