@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.llm.components import connected_components
@@ -26,21 +26,21 @@ from wellmart.session import materialize
 # Words in a shingle, and the least similarity of linked texts in hundredths.
 SHINGLE, SIMILARITY = 5, 75
 
-# Minhash values in a signature, bits of each, and values in a chunk.
+# Minhash values that are indexed, bits of each, and values in a chunk.
 VALUES, BITS, CHUNK = 32, 16, 4
 
-# Signatures that differ in more values are not compared on their sets. Texts of similarity 0.75
-# differ in 8 of 32 values on average, and in more than 20 less than once in a million pairs.
-FAR = 20
+# Bits of the signature, one from each of as many minhash values, and how many may differ. Texts of
+# similarity 0.75 differ in 32 of 256 bits on average, and in more than 57 about once in a million pairs.
+SIGNATURE, FAR = 256, 57
 
 # Bytes kept of each 64-bit shingle hash when sets are compared.
 HASH_BYTES = 6
 
-# Rounds in which candidates are compared with a hub only, and members compared with one hub in one task.
-HUB_ROUNDS, MEMBERS = 2, 64
+# Rounds in which texts are compared with hubs only, hubs per text and round, and texts compared with one hub in one task.
+HUB_ROUNDS, HUBS, MEMBERS = 2, 4, 64
 
 _random = np.random.default_rng(20240229)
-FACTORS = _random.integers(0, 2**63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = _random.integers(0, 2**63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
 MIXERS = _random.integers(0, 2**63, max(SHINGLE, CHUNK) + 3, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -62,17 +62,22 @@ def shingle_set(text: str | None, hashes: WordHashes, size: int = SHINGLE) -> np
     return np.unique(mix(total))
 
 
-def signature_of(shingles: np.ndarray) -> np.ndarray:
-    """The text's minhash values."""
-    signature = np.full(VALUES, 2**64 - 1, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        np.minimum(signature, (shingles[None, at:at + 4096] * FACTORS[:, None]).min(axis=1), out=signature)
-    return (signature >> np.uint64(64 - BITS)).astype(np.uint16)
+def minhashes(shingles: np.ndarray) -> np.ndarray:
+    """The least value of each hash function over the set."""
+    least = np.full(SIGNATURE, 2**64 - 1, np.uint64)
+    for at in range(0, len(shingles), 512):
+        np.minimum(least, (shingles[None, at:at + 512] * FACTORS[:, None]).min(axis=1), out=least)
+    return least
 
 
-def index_keys(signature: np.ndarray) -> np.ndarray:
-    """Keys under which a text is indexed: each chunk of the signature without each of its values."""
-    chunks = signature.astype(np.uint64).reshape(-1, CHUNK) + np.uint64(1)
+def signature_of(least: np.ndarray) -> np.ndarray:
+    """One bit of each minhash value, as 64-bit integers."""
+    return np.packbits((least >> np.uint64(40) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
+def index_keys(least: np.ndarray) -> np.ndarray:
+    """Keys under which a text is indexed: each chunk of values without each of its values."""
+    chunks = (least[:VALUES] >> np.uint64(64 - BITS)).reshape(-1, CHUNK) + np.uint64(1)
     parts = chunks * MIXERS[:CHUNK]
     keys = parts.sum(axis=1, dtype=np.uint64)[:, None] - parts
     places = np.arange(keys.size, dtype=np.uint64).reshape(keys.shape)
@@ -103,14 +108,14 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 sets = [shingle_set(text, hashes) for text in part.column(1).to_pylist()]
-                signatures = [signature_of(s) if len(s) else None for s in sets]
+                least = [minhashes(s) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(node_of, sets), pa.int64()),
-                     pa.array([None if s is None else s.tobytes() for s in signatures], pa.binary()),
-                     pa.array([None if s is None else index_keys(s) for s in signatures], pa.list_(pa.int64()))],
+                     pa.array([None if v is None else signature_of(v) for v in least], pa.list_(pa.int64())),
+                     pa.array([None if v is None else index_keys(v) for v in least], pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "node", "signature", "keys"])
 
-    return docs.mapInArrow(sketch, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, signature binary, keys array<long>")
+    return docs.mapInArrow(sketch, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, signature array<long>, keys array<long>")
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -126,17 +131,10 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(wanted, F.col("doc_id") == F.col("of_id"), "left_semi").select("text").mapInArrow(build, "node long, shingles binary")
 
 
-def close_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose signatures differ in at most ``FAR`` values."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, VALUES) for c in (2, 3))
-            yield batch.select(["a", "b"]).filter(pa.array((one != two).sum(axis=1) <= FAR))
-
-    one = nodes.select(F.col("node").alias("n1"), F.col("signature").alias("s1"))
-    two = nodes.select(F.col("node").alias("n2"), F.col("signature").alias("s2"))
-    return (pairs.join(one, F.col("a") == F.col("n1")).join(two, F.col("b") == F.col("n2")).select("a", "b", "s1", "s2")
-            .mapInArrow(compare, "a long, b long"))
+def differing_bits(one: str, two: str) -> Column:
+    """Hamming distance of two signature columns."""
+    return sum((F.bit_count(F.col(one)[i].bitwiseXOR(F.col(two)[i])) for i in range(1, SIGNATURE // 64)),
+               F.bit_count(F.col(one)[0].bitwiseXOR(F.col(two)[0])))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -172,37 +170,56 @@ def link_texts(docs: DataFrame, sketches: DataFrame, similarity: int = SIMILARIT
     """Components of similar texts as (node, component), or None if nothing is similar."""
     nodes = sketches.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("keys").alias("keys"))
     nodes = materialize(nodes, "texts")
-    entries = nodes.select("node", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select(F.col("key").alias("of_key"))
-    met = materialize(entries.join(shared, F.col("key") == F.col("of_key")).select("key", "node"), "met")
-    wanted = nodes.join(met.select(F.col("node").alias("n")).distinct(), F.col("node") == F.col("n"), "left_semi")
+    entries = nodes.select("node", "signature", F.explode("keys").alias("key"))
+    shared = (entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low < high").select(F.col("key").alias("of_key")))
+    met = materialize(entries.join(shared, F.col("key") == F.col("of_key")).select("key", "node", "signature"), "met")
+    # Texts without any close signature under a key need no comparison there.
+    mates = met.select(F.col("key").alias("k"), F.col("node").alias("n"), F.col("signature").alias("s"))
+    is_close = (F.col("key") == F.col("k")) & (F.col("node") != F.col("n")) & (differing_bits("signature", "s") <= FAR)
+    close = materialize(met.join(mates, is_close, "left_semi"), "close")
+    wanted = nodes.join(close.select(F.col("node").alias("n")).distinct(), F.col("node") == F.col("n"), "left_semi")
     sets = materialize(full_sets(docs, wanted.select(F.col("doc_id").alias("of_id"))), "shingle-sets")
     links, components = None, None
     for turn in range(HUB_ROUNDS + 1):
-        if components is None:
-            placed = met.select("key", "node", F.col("node").alias("component"))
-        else:
-            placed = (met.select("key", F.col("node").alias("n")).join(components, F.col("n") == F.col("node"), "left")
-                      .select("key", F.col("n").alias("node"), F.coalesce("component", "n").alias("component")))
+        placed = close.withColumn("component", F.col("node"))
+        if components is not None:
+            found = components.select(F.col("node").alias("n"), F.col("component").alias("c"))
+            placed = close.join(found, F.col("node") == F.col("n"), "left").select("key", "node", "signature", F.coalesce("c", "node").alias("component"))
         placed = materialize(placed, "placed")
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-        mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(order).alias("h"))
-                 .where("low < high").select(F.col("key").alias("of_key"), "h.hub", "h.hub_component"))
-        inside = placed.join(mixed, F.col("key") == F.col("of_key"))
-        if turn < HUB_ROUNDS:
-            # One hub per text and round is enough: what it leaves apart comes again.
-            pairs = inside.where("component <> hub_component").groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a")).select("a", "b")
-        else:
-            one = inside.select("key", F.col("node").alias("a"), F.col("component").alias("ca"))
-            two = placed.select(F.col("key").alias("k"), F.col("node").alias("b"), F.col("component").alias("cb"))
-            pairs = one.join(two, (F.col("key") == F.col("k")) & (F.col("ca") < F.col("cb"))).select("a", "b").distinct()
-        new = materialize(similar_pairs(close_pairs(pairs, nodes), sets, similarity), "links")
+        pairs = hub_pairs(placed, turn) if turn < HUB_ROUNDS else remaining_pairs(placed)
+        new = materialize(similar_pairs(pairs, sets, similarity), "links")
         links = new if links is None else links.union(new)
         if not new.isEmpty():
             components = connected_components(links)
     return components
 
 
+def mixed_keys(placed: DataFrame, turn: int) -> DataFrame:
+    """Keys under which texts of several components meet, each with one text as its hub."""
+    order = F.struct(F.xxhash64("node", "key", F.lit(turn)).alias("order"), "node", "component", "signature")
+    return (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(order).alias("hub"))
+            .where("low < high").select(F.col("key").alias("of_key"), F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"),
+                                        F.col("hub.signature").alias("hub_signature")))
+
+
+def hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """Each text with the ``HUBS`` closest hubs of its keys, as (a, b); what they leave apart is compared later."""
+    distance = differing_bits("signature", "hub_signature")
+    met = placed.join(mixed_keys(placed, turn), (F.col("key") == F.col("of_key")) & (F.col("component") != F.col("hub_component")) & (distance <= FAR))
+    # A text has as many hubs as keys at most.
+    nearest = met.groupBy("node").agg(F.slice(F.sort_array(F.collect_set(F.struct(distance.alias("distance"), "hub"))), 1, HUBS).alias("hubs"))
+    return nearest.select(F.explode("hubs.hub").alias("a"), F.col("node").alias("b"))
+
+
+def remaining_pairs(placed: DataFrame) -> DataFrame:
+    """All pairs (a, b) of close signatures that meet under a key but are in different components."""
+    keys = mixed_keys(placed, 0).select("of_key")
+    one = placed.join(keys, F.col("key") == F.col("of_key"), "left_semi").select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("signature").alias("sa"))
+    two = placed.select(F.col("key").alias("k"), F.col("node").alias("b"), F.col("component").alias("cb"), F.col("signature").alias("sb"))
+    return one.join(two, (F.col("key") == F.col("k")) & (F.col("ca") < F.col("cb")) & (differing_bits("sa", "sb") <= FAR)).select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """Group texts linked by similar shingle sets; one row per document.
 
