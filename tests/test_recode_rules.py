@@ -9,19 +9,17 @@ from wellmart.functions import recode as R
 from wellmart.functions.text import missing_to_null, number
 
 
-def test_gender_synonyms_and_others(spark):
-    cells = ["Male", "male", "M", "Man", "Masculino", "Female", "female", "F", "Woman", "Femenino",
-             "Non-binary", "", "Prefer not to say", None, "\tM\t", " m ", "Cis Male", "Mujer", "ＭＡＬＥ"]
-    assert evaluate(spark, R.gender, cells) == (
-        ["Male"] * 5 + ["Female"] * 5 + ["Other"] * 4 + ["Male", "Male", "Other", "Other", "Other"])
+def test_gender_ignores_case_and_surrounding_white_space_only(spark):
+    cells = {"mAn": "Male", "\nF ": "Female", "femenino\t": "Female", "wo man": "Other", "male.": "Other", "agender": "Other",
+             "  ": "Other", None: "Other", "\x0bMASCULINO": "Male"}
+    assert evaluate(spark, R.gender, list(cells)) == list(cells.values())
 
 
-def test_age_bands(spark):
-    cells = ["17", "20", "30", "40", "50", "60", "70", "100", None, "", "abc",
-             "25.9", "65", "66", "-1", "99999999999", "32.0", "1e309", "thirty", " 40 "]
-    assert evaluate(spark, R.age_band, cells) == [
-        "Under 18", "18-25", "26-35", "36-45", "46-55", "56-65", "65+", "65+", "Unknown", "Unknown", "Unknown",
-        "18-25", "56-65", "65+", "Under 18", "65+", "26-35", "Unknown", "Unknown", "36-45"]
+def test_age_band_edges(spark):
+    cells = {"17.9": "Under 18", "18": "18-25", "25": "18-25", "26": "26-35", "35.0": "26-35", "36": "36-45", "45": "36-45",
+             "46": "46-55", "55": "46-55", "56": "56-65", "65": "56-65", "66": "65+", "7e1": "65+", "-3": "Under 18",
+             "forty": "Unknown", "4 0": "Unknown", None: "Unknown"}
+    assert evaluate(spark, R.age_band, list(cells)) == list(cells.values())
 
 
 def test_company_size_substring_rules(spark):
@@ -32,16 +30,14 @@ def test_company_size_substring_rules(spark):
         "Unknown", "Unknown", "Small (6-25)", "Micro (1-5)", "Enterprise (500-1000)", "Micro (1-5)", "Unknown"]
 
 
-def test_stress_scores(spark):
-    cells = ["1", "Low", "3", "Medium", "Unknown", None, "5", "High", "4.9", "9", "-2", "Very High", "Often",
-             "none", "HIGH", "4.5", "0"]
-    assert evaluate(spark, R.stress_score, cells) == [1, 1, 3, 3, 3, 3, 5, 5, 4, 5, 1, 3, 3, 1, 5, 4, 1]
+def test_stress_scores_clip_numbers_and_default_other_words(spark):
+    cells = {"2": 2, "2.9": 2, "4.01": 4, "77": 5, "-40": 1, "LOW": 1, "medium": 3, "high": 5, "Sometimes": 3, None: 3}
+    assert evaluate(spark, R.stress_score, list(cells)) == list(cells.values())
 
 
-def test_productivity_scores(spark):
-    cells = ["1", "Very Low", "Average", "5", "Excellent", "Very High", "Below Average", "Poor", "10", "level 10",
-             "4.9", "Decrease", "Very Good", None]
-    assert evaluate(spark, R.productivity_score, cells) == [1, 1, 3, 5, 5, 4, 2, 1, 5, 1, 4, 3, 4, 3]
+def test_productivity_scores_clip_numbers_and_search_words(spark):
+    cells = {"2": 2, "3.7": 3, "12": 5, "EXCELLENT": 5, "about average": 3, "very low indeed": 1, "No Change": 3, None: 3}
+    assert evaluate(spark, R.productivity_score, list(cells)) == list(cells.values())
 
 
 def test_balance_scores(spark):
@@ -70,6 +66,7 @@ def test_pseudonym_examples(spark):
 
 
 def test_record_dates(spark):
+    assert evaluate(spark, R.record_date, ["2024-01-05 99:99", "2024-01-05 24:00", "2024-01-05 23:60"]) == [None] * 3
     cells = ["2024-03-05", "2024/03/05", "3/5/2024", "03/05/2024 10:11:12", "2024-03-05T10:11", "tbd",
              "2024-13-45", "31/12/2024", "unknown", None, " 2024-02-29 ", "2023-02-29"]
     d = datetime.date

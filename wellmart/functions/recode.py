@@ -82,7 +82,7 @@ HOURS_BANDS_DOCUMENTED = (
 )
 
 DEFAULT_SCORE = 3
-_TIME_OF_DAY = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?"
+_TIME_OF_DAY = r"(?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?)?"
 # Accepted record-date layouts: (pattern, group of year, group of month, group of day).
 DATE_LAYOUTS = (
     (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME_OF_DAY + "$", 1, 2, 3),

@@ -1,29 +1,16 @@
-"""Join helpers: size-checked broadcast and the star join."""
+"""The star join. Spark broadcasts a dimension below its byte limit and splits skewed keys above it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Dimension rows up to which a broadcast hash join is requested explicitly.
-# Beyond it the join is left to adaptive execution, which picks a shuffle join
-# and splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``row_limit``, else ``df`` unchanged."""
-    return F.broadcast(df) if df.count() <= row_limit else df
-
-
-def star_join(fact: DataFrame, work: DataFrame, demographics: DataFrame,
-              row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def star_join(fact: DataFrame, work: DataFrame, demographics: DataFrame) -> DataFrame:
     """Inner equi-join of facts to their work and demographic rows; orphans drop out.
 
     Output: all fact columns, then the work attributes, then the demographic attributes.
     """
     work_attrs = [c for c in work.columns if c != "work_id"]
     demo_attrs = [c for c in demographics.columns if c != "demographic_id"]
-    joined = (fact.join(broadcast_if_small(work, row_limit), "work_id")
-              .join(broadcast_if_small(demographics, row_limit), "demographic_id"))
+    joined = fact.join(work, "work_id").join(demographics, "demographic_id")
     return joined.select(*fact.columns, *work_attrs, *demo_attrs)

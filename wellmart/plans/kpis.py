@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wellmart.functions import recode as R
 from wellmart.functions.rounding import hundredths, ratio_half_up
-from wellmart.operators.joins import broadcast_if_small
 
 # Partial aggregates: combinable integer sums and counts over fact rows.
 PARTIALS = {
@@ -77,9 +76,14 @@ def by_work(fact: DataFrame, work: DataFrame, fact_keys: list[str] | None = None
     return partials.join(work, "work_id")
 
 
-def by_work_and_demographics(fact: DataFrame, work: DataFrame, demographics: DataFrame) -> DataFrame:
-    partials = partial_aggregate(fact, ["work_id", "demographic_id"])
-    return partials.join(work, "work_id").join(demographics, "demographic_id")
+def by_work_and_demographics(fact: DataFrame, work: DataFrame, demographics: DataFrame, attribute: str) -> DataFrame:
+    """Partials per work_id and one demographic attribute, joined to the work dimension.
+
+    The demographic dimension is small whatever the fact, so it meets the fact
+    first; few attribute values then remain per work profile.
+    """
+    described = fact.join(demographics.select("demographic_id", attribute), "demographic_id")
+    return partial_aggregate(described, ["work_id", attribute]).join(work, "work_id")
 
 
 def ranked(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -104,7 +108,7 @@ def kpi_by_work_mode(fact: DataFrame, work: DataFrame) -> DataFrame:
 
 
 def kpi_gender_gap(fact: DataFrame, work: DataFrame, demographics: DataFrame) -> DataFrame:
-    joined = by_work_and_demographics(fact, work, demographics.filter(F.col("gender").isin(*MALE_FEMALE)))
+    joined = by_work_and_demographics(fact, work, demographics.filter(F.col("gender").isin(*MALE_FEMALE)), "gender")
     grouped = reaggregate(joined, ["work_mode", "gender"])
     return finish(grouped, ["work_mode", "gender"], ["avg_wellbeing", "avg_stress"])
 
@@ -124,7 +128,7 @@ def worst_remote_industries(fact: DataFrame, work: DataFrame, min_rows: int = 30
 
 
 def gender_impact(fact: DataFrame, work: DataFrame, demographics: DataFrame) -> DataFrame:
-    joined = by_work_and_demographics(fact, work, demographics.filter(F.col("gender").isin(*MALE_FEMALE)))
+    joined = by_work_and_demographics(fact, work, demographics.filter(F.col("gender").isin(*MALE_FEMALE)), "gender")
     grouped = reaggregate(joined, ["work_mode", "gender"])
     out = finish(grouped, ["work_mode", "gender"], ["avg_wellbeing", "avg_stress", "avg_productivity"])
     return ranked(out, [F.col("work_mode").asc(), F.col("avg_stress").desc(), F.col("gender").asc()])
@@ -157,7 +161,7 @@ def hours_band_impact_known(fact: DataFrame, work: DataFrame) -> DataFrame:
 
 
 def age_band_impact(fact: DataFrame, work: DataFrame, demographics: DataFrame, min_rows: int = 10) -> DataFrame:
-    grouped = reaggregate(by_work_and_demographics(fact, work, demographics), ["work_mode", "age_band"])
+    grouped = reaggregate(by_work_and_demographics(fact, work, demographics, "age_band"), ["work_mode", "age_band"])
     out = finish(grouped.filter(F.col("n") >= min_rows), ["work_mode", "age_band"],
                  ["avg_wellbeing", "avg_balance", "avg_stress"])
     return ranked(out, [F.col("work_mode").asc(), F.col("age_band").asc()])
@@ -194,7 +198,7 @@ def dashboard_wellbeing_by_age(fact: DataFrame, demographics: DataFrame) -> Data
 
 def dashboard_stress_industry_gender(fact: DataFrame, work: DataFrame, demographics: DataFrame) -> DataFrame:
     """One row per industry: n over all genders and mean stress per gender as columns."""
-    joined = by_work_and_demographics(fact, work, demographics)
+    joined = by_work_and_demographics(fact, work, demographics, "gender")
     aggs = [F.sum("n").alias("n")]
     for label in ("Male", "Female", "Other"):
         hit = F.col("gender") == label
@@ -266,7 +270,7 @@ def approx_wellbeing_quantiles(fact: DataFrame, work: DataFrame, accuracy: int =
     The sketch's rank error is at most n / accuracy per group.
     """
     joined = fact.select("work_id", "wellbeing_index").join(
-        broadcast_if_small(work.select("work_id", "work_mode")), "work_id")
+        work.select("work_id", "work_mode"), "work_id")
     q = F.percentile_approx("wellbeing_index", [0.25, 0.5, 0.75], accuracy)
     grouped = joined.groupBy("work_mode").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return grouped.select("work_mode", "n", *[F.col("_q")[i].alias(name) for i, name in
@@ -276,7 +280,7 @@ def approx_wellbeing_quantiles(fact: DataFrame, work: DataFrame, accuracy: int =
 def approx_distinct_employees(fact: DataFrame, work: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and a HyperLogLog++ estimate of distinct pseudonyms per work mode (never above n)."""
     joined = fact.select("work_id", "employee_id").join(
-        broadcast_if_small(work.select("work_id", "work_mode")), "work_id")
+        work.select("work_id", "work_mode"), "work_id")
     grouped = joined.groupBy("work_mode").agg(
         F.count(F.lit(1)).alias("n"), F.approx_count_distinct("employee_id", rsd).alias("_d"))
     return grouped.select("work_mode", "n", F.least(F.col("_d"), F.col("n")).cast("bigint").alias("distinct_employees"))

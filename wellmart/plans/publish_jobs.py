@@ -19,9 +19,8 @@ from wellmart.sources.surveys import read_table, table_path
 
 STAR_ORDER = (TIME, WORK, DEMOGRAPHICS, SUPPORT, FACT)
 
-# Settings of the mart's database; the password comes from the environment.
-DEFAULT_DATABASE = sinks.JdbcSettings(user="wellmart", password=os.environ.get("WELLMART_DB_PASSWORD", "wellmart"),
-                                      database="wellmart")
+# Settings of the mart's database. Without a password in the environment the CSV fallback is used.
+DEFAULT_DATABASE = sinks.JdbcSettings(user="wellmart", password=os.environ.get("WELLMART_DB_PASSWORD"), database="wellmart")
 
 
 def _star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

@@ -117,4 +117,4 @@ def register_kpi_views(spark: SparkSession, fact: str = "fact_wellbeing", work:
 def register_table_views(spark: SparkSession, paths: dict[str, str]) -> None:
     """Expose Parquet folders as temporary views that read the files at query time."""
     for name, path in paths.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} USING parquet OPTIONS (path {_lit(path)})")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +34,23 @@ SINK_SCHEMA = T.StructType([
 
 # CSV folders
 
+# Stands for a missing cell while a file is read; no cell of a table can hold it.
+NO_CELL = "\x00"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """One CSV folder with a header row; replaces earlier contents; NULLs become empty fields."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """One CSV folder with a header row; replaces earlier contents.
+
+    Cells keep their white space. NULLs become empty fields, empty text a quoted empty field.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    """Read a folder of ``write_csv`` back, every column as text."""
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("nullValue", NO_CELL).option("emptyValue", "").csv(path))
 
 
 def sink_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -84,12 +94,15 @@ class JdbcSettings:
 
 
 def jdbc_count(spark: SparkSession, settings: JdbcSettings, table: str) -> int | None:
-    """Rows of a database table, or None when it does not exist."""
+    """Rows of a database table, or None when it does not exist. Any other failure is raised."""
     try:
         query = f"(SELECT COUNT(*) AS n FROM {table}) counted"
         return int(spark.read.jdbc(settings.url, query, properties=settings.properties()).first()[0])
-    except Exception:  # a missing table surfaces as a driver-specific SQL error
-        return None
+    except Exception as error:
+        # Drivers name a missing table in their own words; PostgreSQL's SQL state for it is 42P01.
+        if re.search(r"42P01|does not exist|doesn't exist|not found", str(error).split("\n")[0], re.IGNORECASE) and table in str(error):
+            return None
+        raise
 
 
 def sink_jdbc(spark: SparkSession, df: DataFrame, table: str, settings: JdbcSettings) -> DataFrame:
@@ -188,7 +201,7 @@ def sink_with_fallback(spark: SparkSession, tables: dict[str, DataFrame], databa
         rows = {r["table_name"]: r["rows_written"] for r in loaded.collect()}
         result = [(name, "database", rows[name]) for name in tables]
     except Exception as error:  # any connection or load failure selects the CSV sink
-        log.warning("database load failed (%s); writing CSV folders to %s", error, csv_dir)
+        log.warning("database load failed (%s); writing CSV folders to %s", str(error).split("\n")[0], csv_dir)
         counts = {r["table_name"]: r["rows"] for r in sink_csv(spark, tables, csv_dir).collect()}
         result = [(name, "csv", counts[name]) for name in tables]
     return spark.createDataFrame(result, SINK_SCHEMA)
@@ -203,7 +216,3 @@ def verify_load(spark: SparkSession, manifest: DataFrame, target) -> DataFrame:
     joined = manifest.select("table_name", F.col("rows_written").alias("expected_rows")).join(counts, "table_name", "left")
     return joined.select("table_name", "expected_rows", "loaded_rows",
                          F.coalesce(F.col("expected_rows") == F.col("loaded_rows"), F.lit(False)).alias("matches"))
-
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
