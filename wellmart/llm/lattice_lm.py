@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from wellmart.llm.words import lower_words
 from wellmart.session import materialize
 
 # A chunk of texts is closed when its dictionary or its texts reach this many words.
-CHUNK_DICTIONARY, CHUNK_WORDS = 200_000, 4_000_000
+CHUNK_DICTIONARY, CHUNK_WORDS = 600_000, 8_000_000
 
 # Stands for the end of a text; no word contains a space.
 END = b" "
@@ -66,7 +67,7 @@ def chunk_texts(docs: DataFrame) -> DataFrame:
                     ids = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
                     if not held_out:
                         counts.update(ids.tolist())
-                    texts.append(ids.tobytes())
+                    texts.append(zstandard.compress(ids.tobytes(), 1))
                     size += len(ids)
                 n = part.num_rows
                 yield pa.RecordBatch.from_arrays(
@@ -176,7 +177,7 @@ def score_documents(docs: DataFrame, model: bytes, held_out, id_col: str = "doc_
         base, log10_weight = np.log10(trained + 1) - smooth, weight / math.log(10)
         out = []
         for words in texts.column("words").to_pylist():
-            ids = np.frombuffer(words, np.int32)
+            ids = np.frombuffer(zstandard.decompress(words), np.int32)
             out.append((len(ids), int((trained[ids] > 0).sum()), float(base[ids].sum()), float(log10_weight[ids].sum())))
         columns = list(zip(*out)) or [[]] * 4
         return pa.table([texts.column("doc_id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
