@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wellmart.session import materialize
 
 # Bytes of a window that must occur twice, and of the grams that anchor it.
-LENGTH, GRAM = 200, 24
+LENGTH, GRAM = 200, 48
 
 # Windows of one document looked at together; they fit into the low bits of an anchor's place.
 SEGMENT, PLACE_BITS = 4_000_000, 23
@@ -68,7 +68,7 @@ def anchored_stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
     if windows <= 0:
         return tuple(np.empty(0, np.int64) for _ in range(4))
     packed, grams, span = eight_bytes(data), len(data) - GRAM + 1, LENGTH - GRAM + 1
-    values = mix(packed[:grams] * ODD[0] + packed[8:grams + 8] * ODD[1] + packed[16:grams + 16] * ODD[2])
+    values = mix(sum((packed[8 * k:grams + 8 * k] * ODD[k] for k in range(1, GRAM // 8)), packed[:grams] * ODD[0]))
     low = np.uint64((1 << PLACE_BITS) - 1)
     keyed = np.full(-(-grams // span) * span, 2**64 - 1, np.uint64)
     keyed[:grams] = (values & ~low) | np.arange(grams, dtype=np.uint64)
