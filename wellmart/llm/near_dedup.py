@@ -6,7 +6,8 @@ values as there are chunks, some chunk differs in one value at most; so each chu
 is indexed once for every value that may be wrong. What meets in the index is
 compared on the full shingle sets. In each group of candidates a hub is compared
 with all members first; only texts that this leaves in different components are
-compared one by one, so a large group of copies never becomes all its pairs.
+compared one by one. Where many texts meet under one key, blocks of them are
+compared in memory, so a large group of copies never becomes a table of its pairs.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ SIGNATURE, FAR = 256, 57
 HASH_BYTES = 6
 
 # Rounds in which texts are compared with hubs only, hubs per text and round, and texts compared with one hub in one task.
-HUB_ROUNDS, HUBS, MEMBERS = 2, 4, 64
+HUB_ROUNDS, HUBS, MEMBERS = 1, 4, 64
+
+# Texts under one key from which on they are compared in blocks, and bytes of packed sets in a block.
+MANY, BLOCK_BYTES = 48, 400_000
 
 _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(0, 2**63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -180,18 +184,22 @@ def link_texts(docs: DataFrame, sketches: DataFrame, similarity: int = SIMILARIT
     close = materialize(met.join(mates, is_close, "left_semi"), "close")
     wanted = nodes.join(close.select(F.col("node").alias("n")).distinct(), F.col("node") == F.col("n"), "left_semi")
     sets = materialize(full_sets(docs, wanted.select(F.col("doc_id").alias("of_id"))), "shingle-sets")
-    links, components = None, None
+    components = None
     for turn in range(HUB_ROUNDS + 1):
         placed = close.withColumn("component", F.col("node"))
         if components is not None:
             found = components.select(F.col("node").alias("n"), F.col("component").alias("c"))
             placed = close.join(found, F.col("node") == F.col("n"), "left").select("key", "node", "signature", F.coalesce("c", "node").alias("component"))
         placed = materialize(placed, "placed")
-        pairs = hub_pairs(placed, turn) if turn < HUB_ROUNDS else remaining_pairs(placed)
-        new = materialize(similar_pairs(pairs, sets, similarity), "links")
-        links = new if links is None else links.union(new)
+        if turn < HUB_ROUNDS:
+            new = similar_pairs(hub_pairs(placed, turn), sets, similarity)
+        else:
+            keys = materialize(shared_keys(placed), "shared-keys")
+            new = (similar_pairs(remaining_pairs(placed, keys.where(F.col("texts") < MANY)), sets, similarity)
+                   .union(similar_in_blocks(placed, keys.where(F.col("texts") >= MANY), sets, similarity)))
+        new = materialize(new, "links")
         if not new.isEmpty():
-            components = connected_components(links)
+            components = connected_components(new if components is None else new.union(components))
     return components
 
 
@@ -212,14 +220,76 @@ def hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
     return nearest.select(F.explode("hubs.hub").alias("a"), F.col("node").alias("b"))
 
 
-def remaining_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs (a, b) of close signatures that meet under a key but are in different components."""
-    keys = mixed_keys(placed, 0).select("of_key")
+def shared_keys(placed: DataFrame) -> DataFrame:
+    """Keys under which texts of several components meet, with their number of texts and largest component."""
+    counts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.groupBy(F.col("key").alias("of_key"))
+            .agg(F.sum("n").alias("texts"), F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "component")).alias("top"))
+            .where("components > 1").select("of_key", "texts", F.col("top.component").alias("largest")))
+
+
+def remaining_pairs(placed: DataFrame, keys: DataFrame) -> DataFrame:
+    """All pairs (a, b) of close signatures that meet under one of the keys but are in different components."""
     one = placed.join(keys, F.col("key") == F.col("of_key"), "left_semi").select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("signature").alias("sa"))
     two = placed.select(F.col("key").alias("k"), F.col("node").alias("b"), F.col("component").alias("cb"), F.col("signature").alias("sb"))
     return one.join(two, (F.col("key") == F.col("k")) & (F.col("ca") < F.col("cb")) & (differing_bits("sa", "sb") <= FAR)).select("a", "b").distinct()
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Sizes of the intersections of every left set with every right set."""
+    values = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    common = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(values), width):
+        part = values[at:at + width]
+        held = []
+        for sets in (left, right):
+            table = np.zeros((len(sets), len(part)), np.float32)
+            for row, own in zip(table, sets):
+                near = own[np.searchsorted(own, part[0]):np.searchsorted(own, part[-1], "right")]
+                places = np.searchsorted(part, near)
+                row[places[part[places] == near]] = 1
+            held.append(table)
+        common += held[0] @ held[1].T
+    return common.astype(np.int64)
+
+
+def similar_in_blocks(placed: DataFrame, keys: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Links (a, b) between the components that meet under the keys, found by comparing blocks of texts.
+
+    Texts outside a key's largest component are compared with all texts of the
+    key. Both sides are dealt to blocks of about ``BLOCK_BYTES``, so the work on one
+    key is spread over many tasks; only links leave a task.
+    """
+    met = (placed.select("key", "node", "component").join(keys, F.col("key") == F.col("of_key"))
+           .join(sets.select(F.col("node").alias("n"), "shingles"), F.col("node") == F.col("n"))
+           .select("key", "node", "component", (F.col("component") != F.col("largest")).alias("apart"), "shingles"))
+    met = materialize(met, "crowded")
+    size = F.octet_length("shingles")
+    blocks = (met.groupBy(F.col("key").alias("of_key"))
+              .agg(F.ceil(F.sum(F.when(F.col("apart"), size)) / BLOCK_BYTES).cast("int").alias("lefts"), F.ceil(F.sum(size) / BLOCK_BYTES).cast("int").alias("rights")))
+    dealt = met.join(blocks, F.col("key") == F.col("of_key"))
+
+    def side(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        return (rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own_count)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)))
+                .select("key", "left", "right", F.lit(own == "left").alias("is_left"), "node", "component", "shingles"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        is_left = block.column("is_left").to_numpy()
+        if is_left.all() or not is_left.any():
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        own = [unpack_set(packed) for packed in block.column("shingles").to_pylist()]
+        node, component, size = block.column("node").to_numpy(), block.column("component").to_numpy(), np.array([len(s) for s in own])
+        one, two = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+        common = common_counts([own[i] for i in one], [own[i] for i in two])
+        linked = 100 * common >= similarity * (size[one][:, None] + size[two] - common)
+        at, to = np.nonzero(linked & (component[one][:, None] != component[two]))
+        return pa.table({"a": node[one[at]], "b": node[two[to]]})
+
+    both = side(dealt.where("apart"), "left", "lefts", "right", "rights").union(side(dealt, "right", "rights", "left", "lefts"))
+    return both.groupBy("key", "left", "right").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """Group texts linked by similar shingle sets; one row per document.
 
