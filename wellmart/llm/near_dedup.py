@@ -287,7 +287,8 @@ def similar_in_blocks(placed: DataFrame, keys: DataFrame, sets: DataFrame, simil
         return pa.table({"a": node[one[at]], "b": node[two[to]]})
 
     both = side(dealt.where("apart"), "left", "lefts", "right", "rights").union(side(dealt, "right", "rights", "left", "lefts"))
-    return both.groupBy("key", "left", "right").applyInArrow(compare, "a long, b long")
+    # Without this, all blocks of a key would stay where the joins on the key have put them.
+    return both.repartition("key", "left", "right").groupBy("key", "left", "right").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY) -> DataFrame:
