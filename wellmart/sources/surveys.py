@@ -10,6 +10,8 @@ exports already converted to Parquet.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,25 +65,43 @@ def clean_survey(raw: DataFrame) -> DataFrame:
     return raw.select(*clean_columns(raw, keep=EXPORT_COLUMNS))
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Files of a CSV export, grouped by their first line."""
+    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
+             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place")))
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(file) for file in group.files] for group in groups]
+
+
 def read_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a CSV export with a header row, every column as text, then clean it.
+    """Read a CSV export with header rows, every column as text, then clean it.
 
-    Export bookkeeping columns, when present, are cast to their types. A missing
-    path fails with Spark's path-not-found error before anything is read.
+    Columns go by their names: files may have them in different orders, and a
+    column that a file lacks is NULL there. Export bookkeeping columns, when
+    present, are cast to their types. A missing path fails with Spark's
+    path-not-found error before anything is read.
     """
-    header = (spark.read.option("header", True).option("multiLine", multi_line)
-              .option("escape", '"').option("inferSchema", False).csv(path).columns)
-    schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
-    raw = (spark.read.schema(schema).option("header", True).option("multiLine", multi_line)
-           .option("escape", '"').option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("nullValue", None).option("emptyValue", "")
-           .csv(path))
+    groups = files_by_header(spark, path)
+    parts = [read_same_header(spark, files, multi_line) for files in (groups if len(groups) > 1 else [path])]
+    raw = reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), parts)
     typed = [F.col(f"`{c}`").cast(_EXPORT_TYPES[c]).alias(c) if c in _EXPORT_TYPES else F.col(f"`{c}`")
              for c in raw.columns]
     return clean_survey(raw.select(*typed))
 
 
+def read_same_header(spark: SparkSession, files: str | list[str], multi_line: bool) -> DataFrame:
+    """Read CSV files that share one header row, every column as text."""
+    options = {"header": True, "multiLine": multi_line, "escape": '"'}
+    one = files if isinstance(files, str) else files[0]
+    header = spark.read.options(**options).csv(one).columns
+    schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
+    return (spark.read.schema(schema).options(**options).option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", None).option("emptyValue", "")
+            .csv(files))
+
+
 def read_survey(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Read and clean a survey export stored as CSV or Parquet."""
     if fmt == "csv":
