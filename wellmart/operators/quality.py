@@ -1,8 +1,8 @@
 """Data-quality checks of the survey exports.
 
 All the per-column counts of one survey come from a single fused aggregate
-(one scan); the exact-duplicate count is a second aggregate grouped on every
-export column. A check on a column the export lacks is left out, not failed.
+(one scan); the exact-duplicate count is a second aggregate grouped on a digest
+of every export column. A check on a column the export lacks is left out, not failed.
 Checks never stop a run: they return tables that callers log and keep.
 """
 
@@ -100,9 +100,14 @@ def check_shape(survey: DataFrame, spec: SurveySpec, profile: DataFrame | None =
 
 
 def check_duplicates(survey: DataFrame, spec: SurveySpec) -> DataFrame:
-    """Rows repeating an earlier row on every column but the line's own ids; nulls compare equal."""
-    cols = [F.col(f"`{c}`") for c in survey.columns if c not in DUPLICATE_IGNORED]
-    groups = survey.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    """Rows repeating an earlier row on every column but the line's own ids; nulls compare equal.
+
+    Rows meet by a 256-bit digest of their cells, so long comments are never shuffled.
+    """
+    cells = [F.col(f"`{c}`").cast("string") for c in survey.columns if c not in DUPLICATE_IGNORED]
+    # Each cell's length stands before it, so that no two different rows read alike.
+    marked = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in cells]
+    groups = survey.groupBy(F.unhex(F.sha2(F.concat(*marked).cast("binary"), 256)).alias("_row")).agg(F.count(F.lit(1)).alias("_k"))
     totals = groups.agg(F.sum("_k").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     duplicates = (rows - F.col("distinct_rows")).cast("bigint")
@@ -137,26 +142,20 @@ def validate_survey(survey: DataFrame, spec: SurveySpec) -> DataFrame:
     """The survey's check suite: one row per present check with position, name, verdict and observed count."""
     profile = survey_profile(survey, spec)
     columns = len(answer_columns(survey))
-    before_duplicates = [("has_rows", "`rows` > 0", "`rows`"),
-                         ("min_columns", f"{columns} >= {spec.min_columns}", f"{columns}")]
+    shape = [("has_rows", "`rows` > 0", "`rows`"), ("min_columns", f"{columns} >= {spec.min_columns}", f"{columns}")]
     populated = [(f"populated_{c}", f"`nm_{c}` > 0", f"`nm_{c}`") for c in _present(survey, spec.populated)]
     ranges = [(r.check_name, f"`vio_{r.column}` = 0", f"`vio_{r.column}`") for r in spec.ranges
               if r.column in survey.columns]
-    after_duplicates = populated + ranges
-
-    def stacked(items, first_position):
-        body = ", ".join(f"{first_position + i}, '{n}', {p}, CAST({o} AS BIGINT)" for i, (n, p, o) in enumerate(items))
-        return profile.select(F.expr(f"stack({len(items)}, {body}) AS (position, check_name, passed, observed)"))
-
-    dup = check_duplicates(survey, spec).select(
-        F.lit(len(before_duplicates) + 1).alias("position"), F.lit("no_exact_duplicates").alias("check_name"),
+    # The duplicate check stands between the shape checks and the others.
+    duplicates_at = len(shape) + 1
+    places = [*range(1, duplicates_at), *range(duplicates_at + 1, duplicates_at + 1 + len(populated) + len(ranges))]
+    items = list(zip(places, shape + populated + ranges))
+    body = ", ".join(f"{place}, '{name}', {passed}, CAST({observed} AS BIGINT)" for place, (name, passed, observed) in items)
+    profiled = profile.select(F.expr(f"stack({len(items)}, {body}) AS (position, check_name, passed, observed)"))
+    duplicates = check_duplicates(survey, spec).select(
+        F.lit(duplicates_at).alias("position"), F.lit("no_exact_duplicates").alias("check_name"),
         F.col("passed"), F.col("duplicate_rows").alias("observed"))
-    parts = [stacked(before_duplicates, 1), dup]
-    if after_duplicates:
-        parts.append(stacked(after_duplicates, len(before_duplicates) + 2))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    out = profiled.unionByName(duplicates)
     return out.select(F.col("position").cast("int").alias("position"), "check_name", "passed",
                       F.col("observed").cast("bigint").alias("observed"))
 
