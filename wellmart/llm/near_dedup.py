@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.llm.components import connected_components
-from wellmart.llm.words import WordHashes, lower_words
+from wellmart.llm.words import word_hashes
 from wellmart.session import materialize
 
 # Words in a shingle, and the least similarity of linked texts in hundredths.
@@ -44,7 +44,7 @@ HUB_ROUNDS, HUBS, MEMBERS = 1, 4, 64
 MANY, BLOCK_BYTES = 48, 400_000
 
 _random = np.random.default_rng(20240229)
-FACTORS = _random.integers(0, 2**63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = _random.integers(0, 2**31, SIGNATURE, np.uint32) * np.uint32(2) + np.uint32(1)
 MIXERS = _random.integers(0, 2**63, max(SHINGLE, CHUNK) + 3, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -54,24 +54,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * MIXERS[-2]
 
 
-def shingle_set(text: str | None, hashes: WordHashes, size: int = SHINGLE) -> np.ndarray:
+def shingle_set(text: str | None, size: int = SHINGLE) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles; a shorter text is one shingle, an empty one none."""
-    words = hashes.of(lower_words(text))
+    words = word_hashes(text)
     if not len(words):
         return words
     width = min(size, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
         total += words[k:len(words) - width + 1 + k] * MIXERS[k]
-    return np.unique(mix(total))
+    total = np.sort(mix(total))
+    return total[np.r_[True, total[1:] != total[:-1]]]
 
 
 def minhashes(shingles: np.ndarray) -> np.ndarray:
-    """The least value of each hash function over the set."""
-    least = np.full(SIGNATURE, 2**64 - 1, np.uint64)
-    for at in range(0, len(shingles), 512):
-        np.minimum(least, (shingles[None, at:at + 512] * FACTORS[:, None]).min(axis=1), out=least)
-    return least
+    """The least value of each hash function over the set, with its bits spread, as those of large sets are all small."""
+    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(SIGNATURE, 2**32 - 1, np.uint32)
+    for at in range(0, len(short), 512):
+        np.minimum(least, (short[None, at:at + 512] * FACTORS[:, None]).min(axis=1), out=least)
+    return mix(least.astype(np.uint64))
 
 
 def signature_of(least: np.ndarray) -> np.ndarray:
@@ -107,11 +108,10 @@ def unpack_set(packed: bytes) -> np.ndarray:
 def sketch_texts(docs: DataFrame) -> DataFrame:
     """Per document: number of shingles, the node of its set (null if empty), signature and index keys."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                sets = [shingle_set(text, hashes) for text in part.column(1).to_pylist()]
+                sets = [shingle_set(text) for text in part.column(1).to_pylist()]
                 least = [minhashes(s) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(node_of, sets), pa.int64()),
@@ -125,10 +125,9 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Shingle sets of the documents in ``wanted`` (of_id)."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                sets = [shingle_set(text, hashes) for text in batch.column(0).slice(at, 256).to_pylist()]
+                sets = [shingle_set(text) for text in batch.column(0).slice(at, 256).to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array(map(node_of, sets), pa.int64()), pa.array(map(pack_set, sets), pa.binary())],
                                                  names=["node", "shingles"])
 

@@ -5,9 +5,6 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-# Words whose hashes a Python worker remembers.
-REMEMBERED = 400_000
-
 
 def lower_words(text: str | None) -> list[bytes]:
     """Words between white space (space, U+0009 to U+000D), with A to Z in lower case.
@@ -17,14 +14,6 @@ def lower_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-class WordHashes(dict):
-    """Hashes of words, computed once per word."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(text: str | None) -> np.ndarray:
+    """A stable 64-bit hash of every word, in the text's order."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, lower_words(text))), np.uint64)
