@@ -36,6 +36,14 @@ def strip(cell: Column) -> Column:
     return F.trim(cell, F.lit(EDGE_SPACE))
 
 
+def cells_digest(cells: list[Column]) -> Column:
+    """A 256-bit digest of the cells' texts; only equal rows share it, and nulls equal nulls."""
+    texts = [cell.cast("string") for cell in cells]
+    # Each cell's length stands before it, so that no two different rows read alike.
+    marked = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]
+    return F.unhex(F.sha2(F.concat(*marked).cast("binary"), 256))
+
+
 def norm(cell: Column) -> Column:
     """Stripped and lower-cased text; nothing else is folded."""
     return F.lower(strip(cell))

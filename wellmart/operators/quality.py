@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wellmart.functions.text import number
+from wellmart.functions.text import cells_digest, number
 from wellmart.sources.surveys import EXPORT_COLUMNS, REMOTE_EXPECTED, TECH_EXPECTED, answer_columns
 
 log = logging.getLogger(__name__)
@@ -104,10 +104,8 @@ def check_duplicates(survey: DataFrame, spec: SurveySpec) -> DataFrame:
 
     Rows meet by a 256-bit digest of their cells, so long comments are never shuffled.
     """
-    cells = [F.col(f"`{c}`").cast("string") for c in survey.columns if c not in DUPLICATE_IGNORED]
-    # Each cell's length stands before it, so that no two different rows read alike.
-    marked = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in cells]
-    groups = survey.groupBy(F.unhex(F.sha2(F.concat(*marked).cast("binary"), 256)).alias("_row")).agg(F.count(F.lit(1)).alias("_k"))
+    digest = cells_digest([F.col(f"`{c}`") for c in survey.columns if c not in DUPLICATE_IGNORED])
+    groups = survey.groupBy(digest.alias("_row")).agg(F.count(F.lit(1)).alias("_k"))
     totals = groups.agg(F.sum("_k").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     duplicates = (rows - F.col("distinct_rows")).cast("bigint")
