@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from wellmart.operators import quality as Q
 from wellmart.operators.facts import build_star
-from wellmart.session import materialize
+from wellmart.session import materialize, temporary_tables
 from wellmart.sources import sinks
 from wellmart.sources.surveys import extract_surveys
 
@@ -45,6 +45,7 @@ def etl_full_refresh(spark: SparkSession, remote_path: str, tech_path: str, csv_
     if remote.isEmpty():
         log.warning("the remote survey has no rows; nothing is written")
         return spark.createDataFrame([], RESULT_SCHEMA), report
-    star = build_star(spark, remote, year=year, keys=keys, salt=salt)
-    written = sinks.sink_with_fallback(spark, star.tables(), database, csv_dir)
+    with temporary_tables(spark):
+        star = build_star(spark, remote, year=year, keys=keys, salt=salt)
+        written = sinks.sink_with_fallback(spark, star.tables(), database, csv_dir)
     return written, report

@@ -5,10 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 
+# Folders that ``materialize`` has written inside the current ``temporary_tables`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def build_session(master: str = "local[*]", app_name: str = "wellmart",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off."""
@@ -61,5 +68,25 @@ def materialize(df, label: str = "table"):
     """
     spark = df.sparkSession
     path = fresh_work_dir(spark, label)
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes inside the block when the block ends.
+
+    For jobs that publish their results inside the block; what is derived from
+    these tables cannot be read afterwards.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
