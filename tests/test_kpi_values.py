@@ -38,6 +38,10 @@ EXPECTED = [
     (K.worst_remote_industries, [FACT, WORK], {"min_rows": 2}, [("Mining", 3, 4.63, 4.5, 66.7, 1)]),
     (K.support_impact, [FACT, WORK], {}, [("Hybrid", False, 1, 7.12, 3.0, 0.0, 1), ("Hybrid", True, 1, 7.13, 4.0, 100.0, 2),
                                           ("Remote", False, 2, 5.0, 1.5, 0.0, 3), ("Remote", True, 2, 6.63, 4.5, 100.0, 4)]),
+    (K.hours_band_impact, [FACT, WORK], {}, [("Hybrid", "5. Sin datos", 2, 7.13, 2.0, 1), ("Remote", "2. 36-40h (Normal)", 3, 4.63, 4.5, 2),
+                                             ("Remote", "3. 41-45h (Extendido)", 1, 9.0, 1.0, 3)]),
+    (K.hours_band_impact_known, [FACT, WORK], {}, [("Remote", "2. 36-40h (Full-time normal)", 3, 4.63, 4.5, 2.33, 1),
+                                                   ("Remote", "3. 41-45h (Full-time más)", 1, 9.0, 1.0, 5.0, 2)]),
     (K.age_band_impact, [FACT, WORK, PEOPLE], {"min_rows": 1}, [("Hybrid", "26-35", 1, 7.12, 4.0, 2.0, 1), ("Hybrid", "65+", 1, 7.13, None, 2.0, 2),
                                                                 ("Remote", "26-35", 3, 6.08, 3.33, 3.33, 3)]),
     (K.kpi_monthly_trend, [FACT, TIME], {}, [(2024, 1, 4, 5.08, 50.0, 25.0, 25.0), (2024, 2, 3, 7.75, 0.0, 66.7, 66.7)]),
