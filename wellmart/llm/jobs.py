@@ -68,7 +68,7 @@ def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def language_model(spark: SparkSession, base_dir: str) -> dict:
     """Trigram probabilities by language, learnt from labelled documents."""
-    return language_id.learn_trigrams(read_table(spark, base_dir, "documents").select(F.col("doc_id").alias("id"), "text", "lang"))
+    return language_id.learn_trigrams(read_table(spark, base_dir, "documents").select("text", "lang"))
 
 
 def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:

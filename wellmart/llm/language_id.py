@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wellmart.session import materialize
 
-# Labelled documents from which trigrams are learnt, at most, and trigram buckets.
+# Distinct labelled texts per language from which trigrams are learnt, about, and trigram buckets.
 SAMPLE, BUCKETS = 2000, 1 << 16
 
 # Text that is no language has all trigrams alike.
@@ -43,8 +43,8 @@ DIGITS = dict.fromkeys(map(ord, "0123456789"), " ")
 def learn_trigrams(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarray]:
     """Natural log-probabilities of trigram buckets by language.
 
-    ``labelled`` has id, text and lang. Of all labelled rows those ``sample`` with the
-    smallest hashes of their ids are used, with their whole texts.
+    ``labelled`` has text and lang. Of each language's distinct texts about ``sample``
+    with the smallest hashes are used, whole, so a rare language is learnt too.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -54,9 +54,13 @@ def learn_trigrams(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, np.nd
                 counts[lang] += np.bincount(trigrams(text), minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([c.tobytes() for c in counts.values()], pa.binary())], names=["lang", "counts"])
 
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    chosen = materialize(known.select("id", "lang").orderBy(F.xxhash64("id"), "id", "lang").limit(sample), "language-sample")
-    texts = known.join(F.broadcast(chosen.select(F.col("id").alias("i")).distinct()), F.col("id") == F.col("i"), "left_semi")
+    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("hash"))
+    # The number of distinct texts is estimated to a few per cent, so the bound holds as closely.
+    part = F.when(F.col("n") > sample, sample / F.col("n")).otherwise(1.0)
+    parts = known.groupBy(F.col("lang").alias("of")).agg(F.approx_count_distinct("hash").alias("n")).select("of", part.alias("part"))
+    parts = materialize(parts, "language-parts")
+    is_chosen = (F.col("lang") == F.col("of")) & (F.shiftrightunsigned("hash", 1) / 2.0**63 <= F.col("part"))
+    texts = known.join(F.broadcast(parts), is_chosen, "left_semi").dropDuplicates(["lang", "hash"])
     totals: dict[str, np.ndarray] = {}
     # One row per language and partition.
     for row in texts.select("text", "lang").mapInArrow(count, "lang string, counts binary").toLocalIterator():
