@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellmart.llm.document_keys import document_key, with_keys
 from wellmart.session import materialize
 
 # Runs merged into one per round.
@@ -75,13 +76,13 @@ def deduplicate_exact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay after exact deduplication, with all their columns.
 
-    Rows that repeat a kept document's id are copies of it, and one of them stays.
+    Rows that share an id, or have none, stay as long as their texts differ. Of rows
+    that repeat both the id and the text of a kept document one stays.
     """
-    kept = materialize(deduplicate_exact(docs, id_col, text_col).where("kept"), "kept")
-    repeated = materialize(kept.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    staying = docs.join(kept, docs[id_col].eqNullSafe(kept["doc_id"]), "left_semi")
+    keyed = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    kept = materialize(deduplicate_exact(keyed, "key", "text").where("kept").select(F.col("doc_id").alias("key")), "kept")
+    repeated = materialize(kept.groupBy("key").count().where("count > 1").select("key"), "repeated-rows")
     if repeated.isEmpty():
-        return staying
-    once = staying.join(repeated, staying[id_col].eqNullSafe(repeated["doc_id"]), "left_anti")
-    many = staying.join(repeated, staying[id_col].eqNullSafe(repeated["doc_id"]), "left_semi")
-    return once.unionByName(many.dropDuplicates([id_col]))
+        return with_keys(docs, kept, id_col, text_col)
+    once = with_keys(docs, kept.join(repeated, "key", "left_anti"), id_col, text_col)
+    return once.unionByName(with_keys(docs, repeated, id_col, text_col).dropDuplicates([id_col, text_col]))

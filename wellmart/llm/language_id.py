@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellmart.llm.document_keys import document_key, with_keys
 from wellmart.session import materialize
 
 # Distinct labelled texts per language from which trigrams are learnt, about, and trigram buckets.
@@ -159,6 +160,8 @@ def keep_identified(docs: DataFrame, model: dict[str, np.ndarray], id_col: str =
 
     Documents without text, in no language or with a probability below ``least`` go.
     """
-    found = identify_language(docs.where(F.length(F.trim(text_col)) > 0), model, id_col, text_col, host=F.col(source_col))
-    kept = materialize(found.where((F.col("lang") != OTHER) & (F.col("probability") >= least)).select(F.col(id_col).alias("kept_id")).distinct(), "identified")
-    return docs.where(F.length(F.trim(text_col)) > 0).join(kept, docs[id_col] == kept["kept_id"], "left_semi")
+    written = docs.where(F.length(F.trim(text_col)) > 0)
+    keyed = written.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
+    found = identify_language(keyed, model, "key", "text", host=F.col("source"))
+    kept = materialize(found.where((F.col("lang") != OTHER) & (F.col("probability") >= least)).select("key").distinct(), "identified")
+    return with_keys(written, kept, id_col, text_col)

@@ -35,10 +35,16 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def document_hash(id_value: Column, text: Column) -> Column:
+    """A hash of ``HASH_BITS`` bits of the id, or of the text where there is no id."""
+    digest = F.when(id_value.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(id_value))
+    return F.shiftrightunsigned(digest, 64 - HASH_BITS)
+
+
 def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One narrow row per document: id, source, words and a hash of ``HASH_BITS`` bits."""
     return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size"),
-                       F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - HASH_BITS).alias("hash"))
+                       document_hash(F.col(id_col), F.col(text_col)).alias("hash"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
@@ -132,7 +138,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns doc_id, size, source_size, target, taken and copies. Documents are
     taken whole, 0 to ``most`` times. A null text has no words; a null source is a
     source of its own, last in order. Documents that share an id share a hash, so
-    they are taken or left together. An empty input gives an empty result.
+    they are taken or left together; those without an id are told apart by their texts. An empty input gives an empty result.
     """
     sizes = materialize(document_sizes(docs, id_col, text_col, source_col), "sizes")
     chosen = choose_documents(sizes, source_targets(sizes, weights, most))
@@ -147,7 +153,7 @@ def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     sizes = materialize(document_sizes(docs, id_col, text_col, source_col), "sizes")
     chosen = choose_documents(sizes, source_targets(sizes, weights, most))
     columns = [docs[c] for c in docs.columns]
-    digest = F.shiftrightunsigned(F.xxhash64(docs[id_col]), 64 - HASH_BITS)
+    digest = document_hash(docs[id_col], docs[text_col])
     copies = copies_taken(chosen, count_words(docs[text_col]), digest, most)
     return (docs.join(chosen, docs[source_col].eqNullSafe(chosen["source"]))
             .select(*columns, F.explode(F.array_repeat(F.lit(True), copies)).alias("_copy")).drop("_copy"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.llm.components import connected_components
+from wellmart.llm.document_keys import document_key, with_keys
 from wellmart.llm.words import word_hashes
 from wellmart.session import materialize
 
@@ -315,5 +316,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of near duplicates, with all its columns."""
-    kept = materialize(near_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("kept_id")), "kept")
-    return docs.join(kept, docs[id_col] == kept["kept_id"], "left_semi")
+    keyed = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    kept = materialize(near_duplicates(keyed, "key", "text").where("kept").select(F.col("doc_id").alias("key")), "kept")
+    return with_keys(docs, kept, id_col, text_col)
