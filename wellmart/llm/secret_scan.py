@@ -173,12 +173,15 @@ def sample_strings(strings: DataFrame, size: int = SAMPLE) -> list[str]:
     return [r[0] for r in short.orderBy(F.xxhash64("string"), "string").limit(size).collect()]
 
 
-def learn_formats(found: DataFrame) -> tuple[list[Automaton], Automaton | None]:
-    """An automaton per rule's kind that occurs, and one of ordinary long strings."""
+def learn_formats(found: DataFrame) -> tuple[list[Automaton], Automaton]:
+    """An automaton per rule's kind that occurs, and one of ordinary long strings.
+
+    Without any string to learn from, the latter finds all character classes alike.
+    """
     labelled = found.select(F.explode(F.arrays_zip("kinds", "labelled")).alias("x")).select("x.kinds", F.col("x.labelled").alias("string"))
     samples = [sample_strings(labelled.where(F.col("kinds") == kind).select("string")) for kind in range(3)]
     ordinary = sample_strings(found.select(F.explode("others").alias("string")), 3 * SAMPLE)
-    return [Automaton(s) for s in samples if s], Automaton(ordinary) if ordinary else None
+    return [Automaton(s) for s in samples if s], Automaton(ordinary)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", evidence: float = EVIDENCE) -> DataFrame:
