@@ -29,7 +29,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 WORDS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-LONG = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+LEAST_LENGTH = 16
+LONG = re.compile(rf"[A-Za-z0-9+/_.=-]{{{LEAST_LENGTH},}}")
 
 # Distinct strings per kind from which its automaton is learnt, and their greatest length there.
 SAMPLE, SAMPLE_LENGTH = 400, 64
@@ -58,8 +59,24 @@ def rule_spans(text: str, long_ones: list[re.Match]) -> list[tuple[int, int, int
     return sorted(spans)
 
 
+def parts_outside(run: re.Match, spans: list[tuple[int, int, int, str]]) -> list[tuple[int, str]]:
+    """Start and text of each long part that the spans, sorted by start, leave of a long string.
+
+    Equals signs that join a part to the span before it are no part of it.
+    """
+    parts, at = [], run.start()
+    for start, end in [*((s[0], s[1]) for s in spans if s[0] < run.end() and run.start() < s[1]), (run.end(), run.end())]:
+        part = run.string[at:max(at, start)]
+        if at > run.start():
+            part = part.lstrip("=")
+        if len(part) >= LEAST_LENGTH:
+            parts.append((start - len(part), part))
+        at = max(at, end)
+    return parts
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Per document the rules' spans, and all other long strings with their starts."""
+    """Per document the rules' spans, and all long strings outside them with their starts."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
@@ -67,9 +84,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
                 for text in part.column(1).to_pylist():
                     long_ones = list(LONG.finditer(text or ""))
                     spans = rule_spans(text or "", long_ones)
-                    others = [m for m in long_ones if not any(s < m.end() and m.start() < e for s, e, _, _ in spans)] if spans else long_ones
+                    others = [part for m in long_ones for part in parts_outside(m, spans)] if spans else [(m.start(), m[0]) for m in long_ones]
                     rows.append(([s[0] for s in spans], [s[1] for s in spans], [s[2] for s in spans], [s[3] for s in spans],
-                                 [m.start() for m in others], [m[0] for m in others]))
+                                 [start for start, _ in others], [string for _, string in others]))
                 kinds = [pa.list_(pa.int32())] * 3 + [pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.string())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(list(column), kind) for column, kind in zip(zip(*rows), kinds))],
