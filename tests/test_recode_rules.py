@@ -68,11 +68,13 @@ def test_pseudonym_examples(spark):
 def test_record_dates(spark):
     assert evaluate(spark, R.record_date, ["2024-01-05 99:99", "2024-01-05 24:00", "2024-01-05 23:60"]) == [None] * 3
     cells = ["2024-03-05", "2024/03/05", "3/5/2024", "03/05/2024 10:11:12", "2024-03-05T10:11", "tbd",
-             "2024-13-45", "31/12/2024", "unknown", None, " 2024-02-29 ", "2023-02-29"]
+             "2024-13-45", "31/12/2024", "unknown", None, " 2024-02-29 ", "2023-02-29", "1/5/2024", "2024-3-5", "2024/3/5 7:05",
+             "13/1/2024", "12/11/2024", "13/13/2024", "32/1/2024", "2024-3/5", "1/5/24", "2024-13-05"]
     d = datetime.date
     assert evaluate(spark, R.record_date, cells) == [
-        d(2024, 3, 5), d(2024, 3, 5), d(2024, 3, 5), d(2024, 3, 5), d(2024, 3, 5), None, None, None, None, None,
-        d(2024, 2, 29), None]
+        d(2024, 3, 5), d(2024, 3, 5), d(2024, 3, 5), d(2024, 3, 5), d(2024, 3, 5), None, None, d(2024, 12, 31), None, None,
+        d(2024, 2, 29), None, d(2024, 1, 5), d(2024, 3, 5), d(2024, 3, 5), d(2024, 1, 13), d(2024, 12, 11),
+        None, None, None, None, None]
 
 
 def test_weekly_hours(spark):

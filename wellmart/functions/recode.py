@@ -82,11 +82,13 @@ HOURS_BANDS_DOCUMENTED = (
 )
 
 DEFAULT_SCORE = 3
-_TIME_OF_DAY = r"(?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?)?"
+_TIME_OF_DAY = r"(?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"
 # Accepted record-date layouts: (pattern, group of year, group of month, group of day).
+# Where the year stands last the month comes first, unless the first number can only be a day.
 DATE_LAYOUTS = (
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME_OF_DAY + "$", 1, 2, 3),
-    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})" + _TIME_OF_DAY + "$", 1, 2, 3),
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME_OF_DAY + "$", 1, 2, 3),
+    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})" + _TIME_OF_DAY + "$", 1, 2, 3),
+    (r"^(1[3-9]|[2-9][0-9])/([0-9]{1,2})/([0-9]{4})" + _TIME_OF_DAY + "$", 3, 2, 1),
     (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME_OF_DAY + "$", 3, 1, 2),
 )
 

@@ -91,19 +91,19 @@ def _support(cols) -> str:
 
 def _date(c: str) -> str:
     s = _strip(c)
-    tod = "([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]{1,9})?)?)?"
-    iso = f"([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}}){tod}"
-    slash = f"([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}}){tod}"
-    us = f"([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}){tod}"
-
-    def mk(pattern, y, m, d):
-        def part(g):
-            return f"regexp_extract({s}, '{pattern}', {g})"
-        return f"CAST(try_strptime({part(y)} || '-' || lpad({part(m)}, 2, '0') || '-' || lpad({part(d)}, 2, '0'), '%Y-%m-%d') AS DATE)"
-
-    return (f"(CASE WHEN regexp_full_match({s}, '{iso}') THEN {mk(iso, 1, 2, 3)} "
-            f"WHEN regexp_full_match({s}, '{slash}') THEN {mk(slash, 1, 2, 3)} "
-            f"WHEN regexp_full_match({s}, '{us}') THEN {mk(us, 3, 1, 2)} END)")
+    time_of_day = "([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\\.[0-9]+)?)?)?"
+    year_first = f"[0-9]{{4}}([-/])[0-9]{{1,2}}[-/][0-9]{{1,2}}{time_of_day}"
+    year_last = f"[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}{time_of_day}"
+    # The three numbers of the date, whatever stands between them.
+    numbers = f"list_transform(regexp_extract_all({s}, '[0-9]+')[1:3], lambda x: TRY_CAST(x AS INTEGER))"
+
+    def date(year, month, day):
+        return (f"CAST(try_strptime(printf('%04d-%02d-%02d', {numbers}[{year}], {numbers}[{month}], {numbers}[{day}]), "
+                f"'%Y-%m-%d') AS DATE)")
+
+    return (f"(CASE WHEN regexp_full_match({s}, '{year_first}') AND NOT regexp_matches({s}, '^[0-9]+(-[0-9]+/|/[0-9]+-)') "
+            f"THEN {date(1, 2, 3)} WHEN NOT regexp_full_match({s}, '{year_last}') THEN NULL "
+            f"WHEN {numbers}[1] > 12 THEN {date(3, 2, 1)} ELSE {date(3, 1, 2)} END)")
 
 
 def _fallback(first: str, second: str | None) -> str:
