@@ -115,7 +115,7 @@ def test_star_tables_are_typed_and_commented(spark, scratch):
     created = catalog.create_star_tables(spark, os.path.join(scratch, "tables"))
     assert created == ["dim_time", "dim_work", "dim_demographics", "dim_support", "fact_wellbeing"]
     described = {r["col_name"]: (r["data_type"], r["comment"]) for r in spark.sql("DESCRIBE TABLE fact_wellbeing").collect()}
-    assert described["wellbeing_index"][0] == "double" and described["employee_id"][1] == "16-hex-digit pseudonym"
+    assert described["wellbeing_index"][0] == "double" and "Pseudonym" in described["employee_id"][1]
     spark.createDataFrame([(49, 2024, 1, 1, 1)], "time_id long, year int, month int, quarter int, half int") \
         .write.insertInto("dim_time")
     assert spark.table("dim_time").count() == 1

@@ -1,14 +1,17 @@
 """Streams over several arriving files, stopped and restarted, equal the batch results."""
 
+import datetime
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import normalized_rows
 from wellmart.operators.conform import conform_survey
 from wellmart.plans import kpis
 from wellmart.sources.surveys import clean_survey
-from wellmart.streaming import monthly_kpis, recode_stream
+from wellmart.streaming import arrival_ledger, monthly_kpis, recode_stream
 
 
 def land_files(spark, small_dir, landing, months):
@@ -59,3 +62,39 @@ def test_monthly_kpis_accept_late_rows_and_restarts(spark, small_dir, scratch):
     partials = kpis.partial_aggregate(conformed.withColumn("month", F.trunc("record_date", "month")), ["month"])
     expected = kpis.finish(partials, ["month"], monthly_kpis.MONTHLY_MEASURES)
     assert normalized_rows(got.collect()) == normalized_rows(expected.collect())
+
+
+def test_ledger_survives_stops_and_repeated_deliveries(spark, scratch, monkeypatch):
+    """Three exports made up for the test; the second arrives twice, and a batch stops before its ledger is written."""
+    schema = "response_id long, source_file string, Stress_Level string, Date string"
+    exports = {"a.csv": [(1, "5", "2024-01-05"), (2, "1", "tbd"), (3, "1", "2023-12-31")], "b.csv": [(4, "5", None)], "c.csv": [(5, "4", "2/1/2024"), (6, "2", "2024-02-03")]}
+    landing, output, checkpoint = (os.path.join(scratch, n) for n in ("landing", "output", "checkpoint"))
+
+    def deliver(name):
+        rows = [(i, name, stress, date) for i, stress, date in exports[name]]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+
+    def run():
+        stream = arrival_ledger.start_arrival_stream(spark, landing, spark.createDataFrame([], schema).schema, output, checkpoint)
+        stream.awaitTermination()
+
+    deliver("a.csv")
+    run()
+    deliver("b.csv")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(arrival_ledger, "hundredths", None)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert [r.source_file for r in arrival_ledger.read_ledger(spark, output).collect()] == ["a.csv"]
+    run()
+    deliver("b.csv")
+    deliver("c.csv")
+    run()
+    run()
+    d = datetime.date
+    # The index is (6 - stress + 3 + 3) / 3 * 2.
+    assert [tuple(r) for r in arrival_ledger.read_ledger(spark, output).orderBy("batch").collect()] == [
+        ("a.csv", 1, 3, 3, 1, d(2023, 12, 31), d(2024, 1, 5), 6.44, 33.3), ("b.csv", 2, 1, 4, 1, None, None, 4.67, 100.0),
+        ("c.csv", 3, 2, 6, 0, d(2024, 2, 1), d(2024, 2, 3), 6.0, 50.0)]
+    held = arrival_ledger.read_responses(spark, output)
+    assert sorted(r.response_id for r in held.collect()) == [1, 2, 3, 4, 5, 6]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellmart.functions.text import cells_digest
 from wellmart.session import materialize
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
@@ -42,13 +43,17 @@ def with_position(df: DataFrame, order_by: str | list[str | Column], out_col: st
             .drop(place, part, "_offset"))
 
 
-def number_first_appearance(df: DataFrame, attrs: list[str], order_col: str, id_col: str = "id") -> DataFrame:
-    """Distinct ``attrs`` tuples numbered 1..n in order of their first ``order_col``.
+def number_first_appearance(df: DataFrame, attrs: list[str], order_col: str, id_col: str = "id",
+                            known: DataFrame | None = None, start: int = 0) -> DataFrame:
+    """Distinct ``attrs`` tuples numbered from ``start`` + 1 in order of their first ``order_col``.
 
     Nulls compare equal and text compares exactly. The grouping combines
     map-side, so a tuple held by a large share of rows costs no more than others.
+    Tuples that ``known`` already holds are left out.
     """
-    first = "_first_seen"
-    tuples = materialize(df.groupBy(*attrs).agg(F.min(order_col).alias(first)), "distinct-tuples")
-    numbered = with_position(tuples, first, id_col)
-    return numbered.select(*attrs, (F.col(id_col) + 1).cast("bigint").alias(id_col))
+    first, digest = "_first_seen", cells_digest([F.col(a) for a in attrs]).alias("_attributes")
+    tuples = df.groupBy(*attrs).agg(F.min(order_col).alias(first))
+    if known is not None:
+        tuples = tuples.select("*", digest).join(known.select(digest), "_attributes", "left_anti").drop("_attributes")
+    numbered = with_position(materialize(tuples, "distinct-tuples"), first, id_col)
+    return numbered.select(*attrs, (F.col(id_col) + start + 1).cast("bigint").alias(id_col))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,10 @@ class RangeRule:
         high = value < self.high if self.high_strict else value <= self.high
         return low & high
 
+    def broken(self, cell: Column) -> Column:
+        """Whether a cell breaks the rule; a missing one does not."""
+        return cell.isNotNull() & ~F.coalesce(self.holds(number(cell)), F.lit(False))
+
 
 @dataclass(frozen=True)
 class SurveySpec:
@@ -73,9 +77,7 @@ def survey_profile(survey: DataFrame, spec: SurveySpec) -> DataFrame:
         if rule.column not in survey.columns:
             continue
         cell = F.col(f"`{rule.column}`")
-        value = number(cell)
-        broken = cell.isNotNull() & ~F.coalesce(rule.holds(value), F.lit(False))
-        aggs += [F.count(cell).alias(f"chk_{rule.column}"), F.count_if(broken).alias(f"vio_{rule.column}")]
+        aggs += [F.count(cell).alias(f"chk_{rule.column}"), F.count_if(rule.broken(cell)).alias(f"vio_{rule.column}")]
     return survey.agg(*aggs)
 
 
@@ -99,13 +101,17 @@ def check_shape(survey: DataFrame, spec: SurveySpec, profile: DataFrame | None =
         F.lit(columns >= spec.min_columns).alias("enough_columns"))
 
 
+def submission_digest(survey: DataFrame) -> Column:
+    """A digest of everything a respondent submitted; an export line's own ids do not count."""
+    return cells_digest([F.col(f"`{c}`") for c in survey.columns if c not in DUPLICATE_IGNORED])
+
+
 def check_duplicates(survey: DataFrame, spec: SurveySpec) -> DataFrame:
     """Rows repeating an earlier row on every column but the line's own ids; nulls compare equal.
 
     Rows meet by a 256-bit digest of their cells, so long comments are never shuffled.
     """
-    digest = cells_digest([F.col(f"`{c}`") for c in survey.columns if c not in DUPLICATE_IGNORED])
-    groups = survey.groupBy(digest.alias("_row")).agg(F.count(F.lit(1)).alias("_k"))
+    groups = survey.groupBy(submission_digest(survey).alias("_row")).agg(F.count(F.lit(1)).alias("_k"))
     totals = groups.agg(F.sum("_k").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     duplicates = (rows - F.col("distinct_rows")).cast("bigint")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wellmart.functions import recode as R
 from wellmart.operators.joins import star_join as join_star
 from wellmart.plans import kpis as K
+from wellmart.plans import statistics as ST
 from wellmart.sources.surveys import read_table
 
 FACT, WORK, DEMOGRAPHICS, TIME, SUPPORT = "mart_fact", "mart_work", "mart_demographics", "mart_time", "mart_support"
@@ -99,6 +100,18 @@ def approx_distinct_employees(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.approx_distinct_employees(_t(spark, base_dir, FACT), _t(spark, base_dir, WORK))
 
 
+def test_hypotheses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.test_hypotheses(_t(spark, base_dir, FACT), _t(spark, base_dir, WORK), _t(spark, base_dir, DEMOGRAPHICS))
+
+
+def wellbeing_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.wellbeing_drivers(_t(spark, base_dir, FACT), _t(spark, base_dir, WORK), _t(spark, base_dir, DEMOGRAPHICS))
+
+
+def audit_reidentification(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.audit_reidentification(_t(spark, base_dir, FACT), _t(spark, base_dir, WORK), _t(spark, base_dir, DEMOGRAPHICS))
+
+
 def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_star(_t(spark, base_dir, FACT), _t(spark, base_dir, WORK), _t(spark, base_dir, DEMOGRAPHICS))
 

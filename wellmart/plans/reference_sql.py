@@ -619,6 +619,116 @@ STREAM_MONTHLY_KPIS = f"""SELECT date_trunc('month', record_date)::DATE AS month
 FROM ({REMOTE_CONFORMED}) r GROUP BY 1"""
 
 # Every query with a reference statement, by query name.
+# Keeping a loaded star in order
+
+_PROFILES = {"work": (_WORK, "mart_work", "work_id"), "demographic": (_DEMO, "mart_demographics", "demographic_id")}
+
+
+def _same(one: str, two: str, columns: str) -> str:
+    return " AND ".join(f"{one}.{c} IS NOT DISTINCT FROM {two}.{c}" for c in columns.split(", "))
+
+
+def _profiles(kind: str) -> str:
+    """Every profile of the arriving responses, with its id and whether it is new."""
+    attrs, dim, id_col = _PROFILES[kind]
+    return f"""
+SELECT p.*, coalesce(known, (SELECT max({id_col}) FROM {dim}) + row_number() OVER (PARTITION BY known IS NULL ORDER BY first_seen)) AS {id_col},
+       known IS NULL AS new_{kind}
+FROM (SELECT {attrs}, min((dataset, response_id)) AS first_seen,
+             (SELECT min({id_col}) FROM {dim} d WHERE {_same("d", "arriving", attrs)}) AS known
+      FROM arriving GROUP BY {attrs}) p"""
+
+
+MERGE_SURVEYS_INTO_STAR = f"""
+WITH arriving AS (
+  SELECT 'remote' AS dataset, * FROM ({REMOTE_CONFORMED}) r UNION ALL SELECT 'tech', * FROM ({TECH_CONFORMED}) t),
+work AS ({_profiles("work")}),
+demographics AS ({_profiles("demographic")})
+SELECT a.dataset, a.response_id, CAST(w.work_id AS BIGINT) AS work_id, CAST(d.demographic_id AS BIGINT) AS demographic_id,
+       coalesce((SELECT min(time_id) FROM mart_time m WHERE m.year = year(a.record_date) AND m.month = month(a.record_date)),
+                (SELECT min(time_id) FROM mart_time)) AS time_id,
+       (SELECT min(support_id) FROM mart_support s WHERE s.support_type =
+          CASE WHEN a.has_support THEN 'Employee Assistance Program' ELSE 'No Support Available' END) AS support_id,
+       w.new_work, d.new_demographic
+FROM arriving a JOIN work w ON {_same("a", "w", _WORK)} JOIN demographics d ON {_same("a", "d", _DEMO)}"""
+
+
+def _merged_id(kind: str) -> str:
+    attrs, dim, id_col = _PROFILES[kind]
+    return (f"coalesce((SELECT min(other.{id_col}) FROM {dim} one JOIN {dim} other ON {_same('one', 'other', attrs)} "
+            f"WHERE one.{id_col} = f.{id_col}), f.{id_col}) AS {id_col}")
+
+
+_FACT_COLUMNS = ("employee_id, work_id, demographic_id, time_id, support_id, stress, balance, productivity, wellbeing_index, "
+                 "has_support, satisfaction, recorded_on")
+
+REPAIR_STAR = f"""
+WITH merged AS (SELECT f.* REPLACE ({_merged_id("work")}, {_merged_id("demographic")}) FROM mart_fact f)
+SELECT {_FACT_COLUMNS}, CAST(count(*) AS BIGINT) AS copies, nullif(concat_ws(',',
+         CASE WHEN NOT coalesce(balance BETWEEN 1 AND 5, false) THEN 'balance' END,
+         CASE WHEN demographic_id IS NULL OR demographic_id NOT IN (SELECT demographic_id FROM mart_demographics) THEN 'demographic_id' END,
+         CASE WHEN NOT coalesce(productivity BETWEEN 1 AND 5, false) THEN 'productivity' END,
+         CASE WHEN satisfaction NOT BETWEEN 1 AND 5 THEN 'satisfaction' END,
+         CASE WHEN NOT coalesce(stress BETWEEN 1 AND 5, false) THEN 'stress' END,
+         CASE WHEN support_id IS NULL OR support_id NOT IN (SELECT support_id FROM mart_support) THEN 'support_id' END,
+         CASE WHEN time_id IS NULL OR time_id NOT IN (SELECT time_id FROM mart_time) THEN 'time_id' END,
+         CASE WHEN work_id IS NULL OR work_id NOT IN (SELECT work_id FROM mart_work) THEN 'work_id' END), '') AS broken
+FROM merged GROUP BY {_FACT_COLUMNS}"""
+
+
+def _faults(dataset: str, clean: str, columns: str, hours: str) -> str:
+    age = _num('"Age"')
+    return f"""
+SELECT '{dataset}' AS dataset, response_id, nullif(min(response_id) OVER (PARTITION BY {columns}), response_id) AS repeat_of,
+       "Age" IS NOT NULL AND NOT coalesce({age} BETWEEN 18 AND 80, false) AS bad_age, {hours} AS bad_hours
+FROM ({clean}) c"""
+
+
+_HOURS = _num('"Hours_Worked_Per_Week"')
+QUARANTINE_RESPONSES = f"""
+SELECT *, repeat_of IS NULL AND NOT bad_age AND NOT bad_hours AS accepted FROM (
+{_faults("remote", REMOTE_CLEAN, "source_file, received_at, " + ", ".join(f'"{c}"' for c in REMOTE_COLUMNS),
+         f'"Hours_Worked_Per_Week" IS NOT NULL AND NOT coalesce({_HOURS} > 0 AND {_HOURS} <= 80, false)')}
+UNION ALL {_faults("tech", TECH_CLEAN, "source_file, " + ", ".join(f'"{c}"' for c in TECH_COLUMNS), "false")}) f"""
+
+# Statistics over the star
+
+_SUSTAINED_FLAG = "CAST(productivity >= 4 AS INTEGER)"
+_COMPARED = (
+    ("PA-01", "stress", "stress", ">", "work_mode = 'Remote'", "work_mode = 'In-Person'"),
+    ("PA-01", "balance", "balance", "<", "work_mode = 'Remote'", "work_mode = 'In-Person'"),
+    ("PA-02", "wellbeing_index", "wellbeing_index", "<", "work_mode = 'Remote' AND industry IN ('Technology', 'Healthcare')",
+     "work_mode = 'Remote' AND industry NOT IN ('Technology', 'Healthcare')"),
+    ("PA-03", "stress", "stress", ">", "work_mode = 'Remote' AND gender = 'Female'", "work_mode = 'Remote' AND gender = 'Male'"),
+    ("PA-03", "wellbeing_index", "wellbeing_index", "<", "work_mode = 'Remote' AND gender = 'Female'", "work_mode = 'Remote' AND gender = 'Male'"),
+    ("PA-04", "sustained_productivity", _SUSTAINED_FLAG, ">", "has_support", "NOT has_support"),
+    ("PA-05", "wellbeing_index", "wellbeing_index", "<", "weekly_hours > 45", "weekly_hours <= 45"),
+    ("PA-06", "balance", "balance", "<", "work_mode = 'Remote' AND age_band IN ('46-55', '56-65', '65+')",
+     "work_mode = 'Remote' AND age_band NOT IN ('46-55', '56-65', '65+', 'Unknown')"),
+)
+
+TEST_HYPOTHESES = "SELECT *, coalesce(CASE WHEN direction = '>' THEN t > 1.96 ELSE t < -1.96 END, false) AS supported FROM (" + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS hypothesis, '{measure}' AS measure, count(*) FILTER (WHERE {a}) AS n_a, count(*) FILTER (WHERE {b}) AS n_b,
+       avg({x}) FILTER (WHERE {a}) AS mean_a, avg({x}) FILTER (WHERE {b}) AS mean_b,
+       (mean_a - mean_b) / nullif(sqrt(var_samp({x}) FILTER (WHERE {a}) / nullif(n_a, 0) + var_samp({x}) FILTER (WHERE {b}) / nullif(n_b, 0)), 0) AS t,
+       '{direction}' AS direction
+FROM {_FWD}""" for name, measure, x, direction, a, b in _COMPARED) + ") tests"
+TEST_HYPOTHESES = TEST_HYPOTHESES.replace("SELECT *,", "SELECT * EXCLUDE (direction),", 1)
+
+_NESTED = ("gender, age_band", "region, country", "work_mode, industry", "role, company_size", "weekly_hours")
+
+
+def _level(level: int) -> str:
+    attrs = ", ".join(_NESTED[:level])
+    return f"""
+SELECT {level} AS level, '{attrs.replace(", ", ",")}' AS attributes, count(*) AS groups, CAST(sum(size) AS BIGINT) AS persons,
+       count(*) FILTER (WHERE size = 1) AS singled_out, CAST(coalesce(sum(size) FILTER (WHERE size < 10), 0) AS BIGINT) AS in_small_groups
+FROM (SELECT count(DISTINCT employee_id) AS size FROM {_FWD} GROUP BY {attrs}) g"""
+
+
+AUDIT_REIDENTIFICATION = " UNION ALL ".join(_level(level) for level in range(1, 6))
+
 REFERENCE_SQL = {
     "scan_remote_survey": SCAN_REMOTE_SURVEY,
     "scan_tech_survey": SCAN_TECH_SURVEY,
@@ -685,4 +795,9 @@ REFERENCE_SQL = {
     "audit_foreign_keys": AUDIT_FOREIGN_KEYS,
     "stream_recoded_responses": STREAM_RECODED_RESPONSES,
     "stream_monthly_kpis": STREAM_MONTHLY_KPIS,
+    "merge_surveys_into_star": MERGE_SURVEYS_INTO_STAR,
+    "repair_star": REPAIR_STAR,
+    "quarantine_responses": QUARANTINE_RESPONSES,
+    "test_hypotheses": TEST_HYPOTHESES,
+    "audit_reidentification": AUDIT_REIDENTIFICATION,
 }

@@ -74,6 +74,17 @@ def materialize(df, label: str = "table"):
     return spark.read.parquet(path)
 
 
+def finished_runs(spark: SparkSession, folder: str, last_table: str) -> list[str]:
+    """Subfolders of ``folder`` in which Spark has marked ``last_table`` as complete.
+
+    For jobs that add to a table run by run: each run writes to a new subfolder and
+    its last table last, so what a stopped run left behind is never read.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*", last_table, "_SUCCESS"))
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(status.getPath().getParent().getParent().toString() for status in found)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that ``materialize`` writes inside the block when the block ends.

@@ -7,6 +7,8 @@ DataFrame queries in ``wellmart.plans.kpis``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,12 @@ STAR_TABLES = (
     ("dim_support", "Mental-health support dimension", (
         ("support_id", "BIGINT", "Support key"), ("support_type", "STRING", "Kind of support"),
         ("available", "BOOLEAN", "Whether the support is offered"))),
-    ("fact_wellbeing", "One wellbeing observation per survey response", (
-        ("employee_id", "STRING", "16-hex-digit pseudonym"), ("work_id", "BIGINT", "Key into dim_work"),
+    ("fact_wellbeing", "One row per wellbeing observation", (
+        ("employee_id", "STRING", "Pseudonym of the respondent, 16 hex digits"), ("work_id", "BIGINT", "Key into dim_work"),
         ("demographic_id", "BIGINT", "Key into dim_demographics"), ("time_id", "BIGINT", "Key into dim_time"),
         ("support_id", "BIGINT", "Key into dim_support"), ("stress", "INT", "Stress 1-5"),
         ("balance", "INT", "Work-life balance 1-5"), ("productivity", "INT", "Productivity 1-5"),
-        ("wellbeing_index", "DOUBLE", "Composite index 1-10, 2 decimals"),
+        ("wellbeing_index", "DOUBLE", "(6 - stress + balance + productivity) / 3 * 2, on a scale of 1 to 10"),
         ("has_support", "BOOLEAN", "Any access to mental-health support"), ("satisfaction", "INT", "Satisfaction 1-5"),
         ("recorded_on", "DATE", "Day recorded"))),
 )
@@ -40,15 +42,15 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def create_star_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
-    """Drop and recreate the five typed Parquet tables, with table and column comments.
+def create_star_tables(spark: SparkSession, location: str, database: str | None = None, tables: tuple = STAR_TABLES) -> list[str]:
+    """Drop and recreate the typed Parquet tables of the star, with table and column comments.
 
     Columnar tables do not enforce keys or CHECK constraints; the star audits
     in ``wellmart.operators.audits`` report those rules instead.
     """
     prefix = f"{database}." if database else ""
     created = []
-    for table, comment, columns in STAR_TABLES:
+    for table, comment, columns in tables:
         name = prefix + table
         cols = ", ".join(f"{c} {t} COMMENT {_lit(doc)}" for c, t, doc in columns)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -58,6 +60,41 @@ def create_star_tables(spark: SparkSession, location: str, database: str | None
     return created
 
 
+def load_star_tables(spark: SparkSession, tables: dict[str, DataFrame], location: str, database: str | None = None) -> list[str]:
+    """Drop and recreate star tables with the columns and types of ``tables``, and fill them.
+
+    Every row goes in, repeated and faulty ones included. ``location`` must be a
+    new folder, since dropping a table leaves its files. Columns without a comment in ``STAR_TABLES`` get none.
+    """
+    comments = {table: (comment, {c: doc for c, _, doc in columns}) for table, comment, columns in STAR_TABLES}
+    declared = []
+    for table, df in tables.items():
+        comment, of_column = comments.get(table, ("", {}))
+        declared.append((table, comment, tuple((f"`{f.name}`", f.dataType.simpleString(), of_column.get(f.name, "")) for f in df.schema)))
+    created = create_star_tables(spark, location, database, tuple(declared))
+    for name, df in zip(created, tables.values()):
+        df.write.insertInto(name)
+    return created
+
+
+def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """One row per column of catalog tables: position, type, comments, rows and filled cells.
+
+    Types and comments come from the catalog; each table is read once for its counts.
+    """
+    parts = []
+    for name in names:
+        table, columns = spark.catalog.getTable(name), spark.catalog.listColumns(name)
+        counts = spark.table(name).agg(F.count(F.lit(1)).alias("row_count"),
+                                       *[F.count(F.col(f"`{c.name}`")).alias(f"filled_{i}") for i, c in enumerate(columns)])
+        rows = [F.struct(F.lit(table.name).alias("table_name"), F.lit(c.name).alias("column_name"), F.lit(i + 1).alias("position"),
+                         F.lit(c.dataType).alias("data_type"), F.col("row_count"), F.col(f"filled_{i}").alias("filled"),
+                         F.lit(table.description).cast("string").alias("table_comment"), F.lit(c.description).cast("string").alias("column_comment"))
+                for i, c in enumerate(columns)]
+        parts.append(counts.select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _avg(s: str, n: str, unit: int = 1) -> str:
     return (f"CASE WHEN {n} > 0 THEN CAST(CAST(sign({s}) AS BIGINT) * ((2 * abs({s}) * 100 + {n} * {unit}) "
             f"DIV (2 * {n} * {unit})) AS DOUBLE) / 100 END")
