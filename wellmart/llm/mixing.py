@@ -76,7 +76,7 @@ def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
 
     ``budgets`` has source, budget, low and most_words: only documents with a hash
     of at least ``low`` and at most ``most_words`` words take part. The document
-    at which the budget runs out lies at the threshold, outside.
+    at which the budget runs out is taken if that comes nearer to the budget than leaving it.
     """
     found = budgets.select("source", "budget", "low", "most_words", F.lit(0).cast("long").alias("bucket_start"), F.lit(False).alias("done"))
     for shift in range(HASH_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
@@ -90,13 +90,15 @@ def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
         # At most 2^LEVEL_BITS rows per source.
         running = F.sum("words").over(Window.partitionBy("of").orderBy("bucket"))
         boundary = (histogram.withColumn("through", running).where("through > before")
-                    .groupBy("of").agg(F.min(F.struct("bucket", (F.col("before") - F.col("through") + F.col("words")).alias("rest"), "first", "last")).alias("b")))
+                    .groupBy("of").agg(F.min(F.struct("bucket", (F.col("before") - F.col("through") + F.col("words")).alias("rest"), "first", "last", "words")).alias("b")))
         joined = found.join(boundary, found["source"].eqNullSafe(boundary["of"]), "left")
         single = F.col("b.first") == F.col("b.last")
+        taken = single & (F.col("b.words") <= 2 * F.col("b.rest"))
         # Without a boundary the budget covers every document that takes part.
-        start = F.when(F.col("done"), F.col("bucket_start")).when(F.col("b").isNull(), 1 << HASH_BITS).when(single, F.col("b.first"))
+        start = (F.when(F.col("done"), F.col("bucket_start")).when(F.col("b").isNull(), 1 << HASH_BITS)
+                 .when(single, F.col("b.first") + taken.cast("long")))
         found = materialize(joined.select(
-            "source", F.coalesce("b.rest", "budget").alias("budget"), "low", "most_words",
+            "source", F.when(taken, 0.0).otherwise(F.coalesce("b.rest", "budget")).alias("budget"), "low", "most_words",
             F.coalesce(start, F.shiftleft("b.bucket", shift)).alias("bucket_start"),
             (F.col("done") | F.col("b").isNull() | single).alias("done")), "thresholds")
         if found.where("not done").isEmpty():
@@ -109,7 +111,8 @@ def choose_documents(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Below ``threshold`` every document is taken once more. What a long document at
     the threshold leaves of the budget goes to documents of at most ``small``
-    words, those below ``small_threshold``.
+    words, those below ``small_threshold``. So a source misses its target by at most
+    half of the document at which its budget runs out.
     """
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
     budgets = materialize(targets.withColumn("copies", copies).select(
