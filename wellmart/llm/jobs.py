@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmart.llm import exact_dedup, language_id, lattice_lm, mixing, near_dedup, packing, repeated_passages, secret_scan, sharding, vector_dedup
+from wellmart.llm import (exact_dedup, language_id, lattice_lm, length_buckets, mixing, near_dedup, packing, repeated_passages, secret_scan, sharding,
+                          vector_codes, vector_dedup, whitening)
 from wellmart.sources.surveys import read_table
 
 
@@ -61,6 +62,26 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return vector_dedup.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
 
 
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings as uncorrelated components of equal variance; one row per embedding and component."""
+    return whitening.by_component(*whitening.whiten_vectors(read_table(spark, base_dir, "embeddings")))
+
+
+def compressed_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings as codes of four bytes, with what the codes lose per embedding and per label."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, base_dir, "embeddings"), keep=("label",))
+    return vector_codes.with_group_error(coded, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", F.col("group_error").alias("label_error"),
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def bucketed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokenized documents as sequences of power-of-two lengths, none of which crosses documents."""
+    cut = length_buckets.bucket_documents(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                      F.lit(0).cast("long").alias("offset"))
+
+
 def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of each document without passages of 200 bytes that occur elsewhere too."""
     return repeated_passages.remove_repeated_passages(read_table(spark, base_dir, "documents"))
