@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 
 from wellmart.session import materialize
 
-# Larger numbers count as this one, so that a double holds every number exactly.
+# By default larger numbers count as this one, so that a double holds every number exactly.
 LARGEST = 2 ** 52
 
 
-def integer_vectors(rows: DataFrame, vector_col: str, scale: int, offset: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+def integer_vectors(rows: DataFrame, vector_col: str, scale: int, offset: int = 0, keep: tuple[str, ...] = (),
+                    largest: int = LARGEST) -> DataFrame:
     """Each vector as whole numbers ``x`` = floor(``scale`` * entry) + ``offset``, after the columns in ``keep``.
 
     Rows without a vector, with an empty one, or with a null or non-finite entry are
     dropped. So are vectors that are not as long as most are (of equally common
-    lengths, the longest counts). Repeated rows stay. The result is a stored table.
+    lengths, the longest counts). Numbers beyond ``largest`` count as that. Repeated rows stay. The result is a stored table.
     """
     vector = F.col(f"`{vector_col}`")
     finite = F.forall(vector, lambda e: e.isNotNull() & ~F.isnan(e) & (F.abs(e.cast("double")) < float("inf")))
 
     def whole(entry):
-        scaled = F.floor(F.greatest(F.least(entry.cast("double") * scale, F.lit(float(LARGEST))), F.lit(float(-LARGEST))))
+        scaled = F.floor(F.greatest(F.least(entry.cast("double") * scale, F.lit(float(largest))), F.lit(float(-largest))))
         return scaled + F.lit(offset).cast("bigint")
 
     kept = rows.where(finite & (F.size(vector) > 0)).select(*[F.col(f"`{c}`") for c in keep], F.transform(vector, whole).alias("x"))

@@ -9,15 +9,16 @@ neighbouring ids and form batches.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # Ids of strings between spaces that a task remembers, in characters of these strings.
 REMEMBERED = 20_000_000
@@ -36,6 +37,9 @@ class StringEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        # The same vocabulary without the steps that leave plain words as they are.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known, self.room = {}, REMEMBERED
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -44,12 +48,39 @@ class StringEncoder:
         split = [(text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         if self.room < 0:
             self.known, self.room = {}, REMEMBERED
-        new = list({string for strings in split for string in strings if string not in self.known})
-        for string, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[string] = np.array(encoding.ids, "<u4").tobytes()
-            self.room -= len(string)
+        self.learn(set(chain.from_iterable(split)).difference(self.known))
         return [b"".join(map(self.known.__getitem__, strings)) for strings in split]
 
+    def learn(self, strings: set[str]) -> None:
+        """Remember the ids of new strings; those that differ in case or closing punctuation only are encoded once."""
+        parts = {string: word_and_marks(string) for string in strings}
+        new = set(chain.from_iterable(parts.values())).difference(self.known)
+        plain = {part for part in new if is_plain(part)}
+        for tokenizer, some in ((self.plain, list(plain)), (self.tokenizer, list(new - plain))):
+            for part, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = array("I", encoding.ids).tobytes()
+                self.room -= len(part)
+        for string, (word, marks) in parts.items():
+            self.known[string] = self.known[word] + self.known[marks]
+            self.room -= len(string)
+
+
+def is_plain(string: str) -> bool:
+    """Only Latin letters in lower case: one word, which normalisation leaves as it is."""
+    return string.isalpha() and max(string) < "\u0180" and string == string.lower()
+
+
+def word_and_marks(string: str) -> tuple[str, str]:
+    """A string as two parts that the tokenizer encodes independently: the word and the punctuation that closes it.
+
+    After a plain letter or digit, punctuation other than an apostrophe always begins a new
+    token. Plain letters are in lower case, as the tokenizer puts them.
+    """
+    if string.isascii():
+        string = string.lower()
+    word = string.rstrip(",.;:!?)")
+    return (word, string[len(word):]) if word[-1:].isascii() and word[-1:].isalnum() else (string, "")
+
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
     """Powers of two that add up to ``tokens``, long ones first; only ``longest`` may repeat."""

@@ -24,7 +24,10 @@ from wellmart.session import materialize
 PARTS, ENTRIES, ROUNDS, SCALE = 4, 256, 4, 1024
 
 # Rows compared at a time.
-BLOCK = 4096
+BLOCK = 1024
+
+# Larger numbers count as this one, so that squared distances fit a long.
+LARGEST = 2 ** 24
 
 
 class SlicedCodebook:
@@ -51,7 +54,8 @@ class SlicedCodebook:
         return np.nonzero(np.unpackbits(masks.astype("<u8").view(np.uint8), axis=1, bitorder="little"))
 
     def distances(self, vectors: np.ndarray, rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        return ((vectors[rows] - self.entries[entries]) ** 2).sum(axis=1)
+        apart = vectors[rows] - self.entries[entries]
+        return np.einsum("ij,ij->i", apart, apart)
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each vector its nearest entry by squared distance, the first of equally near ones, and that distance."""
@@ -65,10 +69,13 @@ class SlicedCodebook:
             rows, entries = self.within(vectors[open_rows], np.ceil(radius[open_rows]).astype(np.int64))
             rows = open_rows[rows]
             apart = self.distances(vectors, rows, entries)
-            order = np.lexsort((entries, apart, rows))
-            rows, entries, apart = rows[order], entries[order], apart[order]
-            first = np.append(True, rows[1:] != rows[:-1])[:len(rows)]
-            rows, entries, apart = rows[first], entries[first], apart[first]
+            # Candidates come row by row; of the nearest ones, the smallest number counts.
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            if len(starts):
+                least = np.minimum.reduceat(apart, starts)
+                sizes = np.diff(starts, append=len(rows))
+                entries = np.minimum.reduceat(np.where(apart == np.repeat(least, sizes), entries, len(self.entries)), starts)
+                rows, apart = rows[starts], least
             found[rows] = np.where(apart <= best[rows], entries, found[rows])
             best[rows] = np.minimum(apart, best[rows])
             # Whatever is nearer than the radius was among the candidates.
@@ -134,7 +141,7 @@ def compress_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str =
     codebooks; an empty input gives an empty result. Other columns are ignored.
     """
     types = dict(rows.dtypes)
-    vectors = integer_vectors(rows, vector_col, scale, keep=(id_col, *keep))
+    vectors = integer_vectors(rows, vector_col, scale, keep=(id_col, *keep), largest=LARGEST)
     books = learn_codebooks(vectors, id_col, parts, entries, rounds)
     sliced = [SlicedCodebook(book) for book in books]
 
