@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wellmart.functions import recode as R
 from wellmart.functions.text import number, strip, stripped_number
 from wellmart.operators.numbering import with_position
-from wellmart.operators.partitioning import spread
 
 # Source column preference per recoded value: first present column wins.
 WORK_MODE_SOURCES = ("Work_Location", "remote_work")
@@ -190,28 +189,26 @@ def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "
     """One conformed row per survey row, repeats kept, in the conformed column order.
 
     ``survey`` is a cleaned export (see ``wellmart.sources.surveys``). The
-    recoding runs in parallel over the survey's partitions; the
-    positions behind the pseudonym are computed from the ids alone. Without
-    ``with_pseudonym`` that pass is skipped and ``employee_id`` is left out.
+    pseudonym needs each row's position by ``response_id``: the survey is parted into
+    ranges of ids, recoded there and stored, and each range then adds the rows before it.
+    Without ``with_pseudonym`` the result is a plain projection and ``employee_id`` is left out.
     Raw cells named in ``carry`` follow as ``_raw_<name>`` columns (NULL when
     the survey lacks them), for lookups on raw fields.
     """
-    prepared = prepare(spread(survey, "response_id"))
-    exprs = recoded_columns(prepared)
-    extra = []
+    no_text = F.lit(None).cast("string")
+    raw = {f"_raw_{c}": F.col(f"`{c}`") if c in survey.columns else no_text for c in carry}
     if with_pseudonym:
-        age = _col(prepared, "Age")
-        extra = [(F.lit(None).cast("string") if age is None else age).alias("_age_text")]
-    extra += [F.col(f"`{c}`").alias(f"_raw_{c}") if c in survey.columns
-              else F.lit(None).cast("string").alias(f"_raw_{c}") for c in carry]
-    recoded = prepared.select(F.col("response_id"), *[c.alias(name) for name, c in exprs.items()], *extra)
-    exprs = {name: F.col(name) for name in exprs}
-    exprs["wellbeing_index"] = R.wellbeing_index(F.col("stress"), F.col("balance"), F.col("productivity"))
+        raw["_age_text"] = F.col("Age") if "Age" in survey.columns else no_text
+
+    def recode(rows: DataFrame) -> DataFrame:
+        prepared = prepare(rows)
+        recoded = prepared.select("response_id", *[c.alias(name) for name, c in (recoded_columns(prepared) | raw).items()])
+        return recoded.withColumn("wellbeing_index", R.wellbeing_index(F.col("stress"), F.col("balance"), F.col("productivity")))
+
     if with_pseudonym:
-        recoded = with_survey_position(recoded, survey)
+        recoded = with_position(survey, "response_id", "position", recode)
         age_text = F.col("_age_text") if "Age" in survey.columns else None
-        exprs["employee_id"] = R.pseudonym(F.col("position"), age_text, salt=salt)
-    ordered = [c for c in CONFORMED_COLUMNS if c == "response_id" or c in exprs]
-    carried = [F.col(f"_raw_{c}") for c in carry]
-    return recoded.select(*[F.col("response_id") if c == "response_id" else exprs[c].alias(c) for c in ordered],
-                          *carried)
+        recoded = recoded.withColumn("employee_id", R.pseudonym(F.col("position"), age_text, salt=salt))
+    else:
+        recoded = recode(survey)
+    return recoded.select(*[c for c in CONFORMED_COLUMNS if with_pseudonym or c != "employee_id"], *[f"_raw_{c}" for c in carry])

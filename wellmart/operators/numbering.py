@@ -8,6 +8,8 @@ at every size; only one count per partition meets in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,18 +20,21 @@ from wellmart.session import materialize
 _ROW_BITS = 33
 
 
-def with_position(df: DataFrame, order_by: str | list[str | Column], out_col: str) -> DataFrame:
+def with_position(df: DataFrame, order_by: str | list[str | Column], out_col: str,
+                  row_by_row: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Add ``out_col``: the 0-based rank of the row by the ordering columns.
 
     Rows that tie on all ordering columns get different, adjacent positions,
     fixed when the table is written. An empty input gives an empty result.
     The input runs twice, once to find the ranges and once to be written, so
     pass a stored table or a cheap projection, with only the columns needed.
+    Costly projections go into ``row_by_row``, which is applied once to the rows in
+    their ranges and must keep every row.
     """
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     place, part = "_place", "_part"
-    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn(place, F.monotonically_increasing_id()))
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = row_by_row(ordered).withColumn(place, F.monotonically_increasing_id())
     stored = materialize(placed, "numbered")
     # A bit mask would need a literal beyond an int; subtracting the partition's first id gives the row number.
     split = (stored.withColumn(part, F.shiftright(place, _ROW_BITS).cast("int"))

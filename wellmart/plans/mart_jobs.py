@@ -14,6 +14,8 @@ from wellmart.functions import recode as R
 from wellmart.operators.joins import star_join as join_star
 from wellmart.plans import kpis as K
 from wellmart.plans import statistics as ST
+from wellmart.plans.safe_release import safe_facts
+from wellmart.session import materialize
 from wellmart.sources.surveys import read_table
 
 FACT, WORK, DEMOGRAPHICS, TIME, SUPPORT = "mart_fact", "mart_work", "mart_demographics", "mart_time", "mart_support"
@@ -112,6 +114,15 @@ def audit_reidentification(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.audit_reidentification(_t(spark, base_dir, FACT), _t(spark, base_dir, WORK), _t(spark, base_dir, DEMOGRAPHICS))
 
 
+def hours_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.hours_threshold(_t(spark, base_dir, FACT), _t(spark, base_dir, WORK))
+
+
+def publish_safe_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the facts so that at least ten persons share every combination of attributes shown."""
+    return materialize(safe_facts(_t(spark, base_dir, FACT), _t(spark, base_dir, WORK), _t(spark, base_dir, DEMOGRAPHICS)), "safe-facts")
+
+
 def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_star(_t(spark, base_dir, FACT), _t(spark, base_dir, WORK), _t(spark, base_dir, DEMOGRAPHICS))
 

@@ -729,6 +729,46 @@ FROM (SELECT count(DISTINCT employee_id) AS size FROM {_FWD} GROUP BY {attrs}) g
 
 AUDIT_REIDENTIFICATION = " UNION ALL ".join(_level(level) for level in range(1, 6))
 
+# What new exports change
+
+
+def _drift(dataset: str, clean: str, columns) -> str:
+    questions = ", ".join(f'"{c}"' for c in columns if c not in ("Date", "timestamp", "comments"))
+    return f"""
+SELECT '{dataset}' AS dataset, f.source_file, q.column_name, f.n,
+       (SELECT count(*) FROM cells_{dataset} c WHERE c.source_file = f.source_file AND c.column_name = q.column_name AND answer IS NULL) AS missing,
+       count(*) FILTER (WHERE a.now > 0 AND a.before = 0 AND a.answer IS NOT NULL) AS new_answers,
+       CASE WHEN f.n_before > 0 THEN sum(abs(a.now / f.n - a.before / f.n_before)) / 2 END AS drift
+FROM (SELECT one.source_file, count(*) FILTER (WHERE c.source_file = one.source_file) AS n, count(*) FILTER (WHERE c.source_file < one.source_file) AS n_before
+      FROM (SELECT DISTINCT source_file FROM {dataset}_responses) one, {dataset}_responses c GROUP BY one.source_file) f
+JOIN (SELECT DISTINCT column_name FROM cells_{dataset}) q ON true
+JOIN (SELECT one.source_file, c.column_name, c.answer, coalesce(sum(c.k) FILTER (WHERE c.source_file = one.source_file), 0) AS now,
+             coalesce(sum(c.k) FILTER (WHERE c.source_file < one.source_file), 0) AS before
+      FROM (SELECT DISTINCT source_file FROM {dataset}_responses) one,
+           (SELECT source_file, column_name, answer, count(*) AS k FROM cells_{dataset} GROUP BY ALL) c
+      GROUP BY one.source_file, c.column_name, c.answer) a ON a.source_file = f.source_file AND a.column_name = q.column_name
+GROUP BY f.source_file, q.column_name, f.n, f.n_before""", f"""
+cells_{dataset} AS (SELECT * FROM (SELECT source_file, {questions} FROM ({clean}) c) UNPIVOT INCLUDE NULLS (answer FOR column_name IN ({questions})))"""
+
+
+_REMOTE_DRIFT, _REMOTE_CELLS = _drift("remote", REMOTE_CLEAN, REMOTE_COLUMNS)
+_TECH_DRIFT, _TECH_CELLS = _drift("tech", TECH_CLEAN, TECH_COLUMNS)
+SURVEY_DRIFT = f"WITH {_REMOTE_CELLS}, {_TECH_CELLS} {_REMOTE_DRIFT} UNION ALL {_TECH_DRIFT}"
+
+KPI_REVISIONS = f"""
+WITH recoded AS (SELECT c.*, CAST(date_trunc('month', record_date) AS DATE) AS month, CAST(date_trunc('month', received_at) AS DATE) AS arrived
+                 FROM ({REMOTE_CONFORMED}) c JOIN (SELECT response_id, received_at FROM remote_responses) r USING (response_id)),
+arrivals AS (SELECT month, arrived, count(*) AS new_rows FROM recoded GROUP BY month, arrived),
+stood AS (
+  SELECT a.month, a.arrived AS arrival_month, a.new_rows, {N} AS n, {AVG_WELLBEING} AS avg_wellbeing, {HIGH_STRESS} AS high_stress_pct,
+         {SUPPORT} AS support_pct, {SUSTAINED} AS sustained_productivity_pct
+  FROM arrivals a JOIN recoded r ON r.month IS NOT DISTINCT FROM a.month AND r.arrived <= a.arrived
+  GROUP BY a.month, a.arrived, a.new_rows)
+SELECT *, NOT EXISTS (SELECT 1 FROM stood later WHERE later.month IS NOT DISTINCT FROM s.month AND later.arrival_month > s.arrival_month
+                      AND (later.avg_wellbeing, later.high_stress_pct, later.support_pct, later.sustained_productivity_pct)
+                          <> (s.avg_wellbeing, s.high_stress_pct, s.support_pct, s.sustained_productivity_pct)) AS settled
+FROM stood s"""
+
 REFERENCE_SQL = {
     "scan_remote_survey": SCAN_REMOTE_SURVEY,
     "scan_tech_survey": SCAN_TECH_SURVEY,
@@ -800,4 +840,6 @@ REFERENCE_SQL = {
     "quarantine_responses": QUARANTINE_RESPONSES,
     "test_hypotheses": TEST_HYPOTHESES,
     "audit_reidentification": AUDIT_REIDENTIFICATION,
+    "survey_drift": SURVEY_DRIFT,
+    "kpi_revisions": KPI_REVISIONS,
 }

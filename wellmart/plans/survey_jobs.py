@@ -7,6 +7,7 @@ named ``remote_responses`` and ``tech_responses`` (the CSV readers in
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,15 @@ from wellmart.operators import dimensions as D
 from wellmart.operators import facts as FT
 from wellmart.operators import lookups as L
 from wellmart.operators.numbering import number_first_appearance
+from wellmart.operators.partitioning import spread
+from wellmart.plans import export_changes as EC
 from wellmart.plans import kpis as K
+from wellmart.plans import statistics as ST
 from wellmart.session import materialize
 from wellmart.sources import surveys as S
 
+log = logging.getLogger(__name__)
+
 REMOTE_TABLE = "remote_responses"
 TECH_TABLE = "tech_responses"
 
@@ -160,16 +166,21 @@ def distinct_with_surrogate_key(spark: SparkSession, base_dir: str) -> DataFrame
     return number_first_appearance(remote_survey(spark, base_dir), ["Region", "Gender"], "response_id", "id")
 
 
+def conformed_attributes(survey: DataFrame) -> DataFrame:
+    """The recoded survey without pseudonyms, parted over the cluster, for jobs that group or store it."""
+    return C.conform_survey(spread(survey, "response_id"), with_pseudonym=False)
+
+
 def dim_work(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.dim_work(C.conform_survey(remote_survey(spark, base_dir), with_pseudonym=False))
+    return D.dim_work(conformed_attributes(remote_survey(spark, base_dir)))
 
 
 def dim_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.dim_demographics(C.conform_survey(remote_survey(spark, base_dir), with_pseudonym=False))
+    return D.dim_demographics(conformed_attributes(remote_survey(spark, base_dir)))
 
 
 def lookup_exact_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    attributes = materialize(C.conform_survey(remote_survey(spark, base_dir), with_pseudonym=False), "conformed")
+    attributes = materialize(conformed_attributes(remote_survey(spark, base_dir)).select("response_id", *D.WORK_ATTRS, *D.DEMOGRAPHIC_ATTRS), "conformed")
     work = materialize(D.dim_work(attributes), "dim-work")
     demographics = materialize(D.dim_demographics(attributes), "dim-demographics")
     keyed = L.attach_exact_key(attributes, work, D.WORK_ATTRS, "work_id")
@@ -179,7 +190,7 @@ def lookup_exact_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_best_match(spark: SparkSession, base_dir: str) -> DataFrame:
     survey = remote_survey(spark, base_dir)
-    attributes = materialize(C.conform_survey(survey, with_pseudonym=False), "conformed")
+    attributes = materialize(conformed_attributes(survey).select("response_id", *D.WORK_ATTRS, *D.DEMOGRAPHIC_ATTRS), "conformed")
     work = materialize(D.dim_work(attributes), "dim-work")
     demographics = materialize(D.dim_demographics(attributes), "dim-demographics")
     probes = survey.select("response_id", *FT.raw_probe_columns(survey))
@@ -215,6 +226,34 @@ def fact_wellbeing_tech(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def work_mode_impact_from_survey(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the star from the remote export, then report wellbeing per work mode."""
-    star = FT.build_star(spark, remote_survey(spark, base_dir), with_pseudonym=False)
-    return K.work_mode_impact(star.fact_wellbeing, star.dim_work)
+    """Build the work dimension and the facts' key from the remote export, then report wellbeing per work mode."""
+    measures = ("stress", "balance", "productivity", "wellbeing_index", "has_support")
+    rows = materialize(conformed_attributes(remote_survey(spark, base_dir)).select("response_id", *D.WORK_ATTRS, *measures), "conformed")
+    work = materialize(D.dim_work(rows), "dim-work")
+    facts = L.attach_exact_key(rows, work, D.WORK_ATTRS, "work_id").select("work_id", *measures)
+    return K.work_mode_impact(facts, work)
+
+
+# What new exports change
+
+def survey_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each export file of both surveys against all earlier ones, question by question."""
+    parts = [EC.survey_drift(survey).select(F.lit(name).alias("dataset"), "*")
+             for name, survey in (("remote", remote_survey(spark, base_dir)), ("tech", tech_survey(spark, base_dir)))]
+    return parts[0].unionByName(parts[1])
+
+
+def kpi_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the KPIs of each month moved as late responses arrived."""
+    return EC.kpi_revisions(spread(remote_survey(spark, base_dir), "response_id"))
+
+
+def weight_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weights that give the responses the star's mix of genders and ages; the KPIs with and without them are logged."""
+    measures = ("stress", "productivity", "wellbeing_index", "has_support")
+    responses = materialize(conformed_attributes(remote_survey(spark, base_dir)).select("response_id", "gender", "age_band", *measures), "conformed")
+    people = S.read_table(spark, base_dir, "mart_demographics").select("demographic_id", "gender", "age_band")
+    weighted = ST.weight_responses(responses, S.read_table(spark, base_dir, "mart_fact").select("demographic_id").join(people, "demographic_id"))
+    for row in ST.weighted_kpis(weighted).collect():
+        log.info("%s: %s unweighted, %s weighted", row.kpi, row.unweighted, row.weighted)
+    return weighted.select("response_id", "gender", "age_band", "weight")
