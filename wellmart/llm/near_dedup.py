@@ -316,7 +316,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
+    """One document of each group of near duplicates, with all its columns.
+
+    Documents without words stay, as they are like nothing. Of rows with the same id
+    and text one stays, whatever else they hold. An empty input gives an empty result.
+    """
     keyed = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    kept = materialize(near_duplicates(keyed, "key", "text").where("kept").select(F.col("doc_id").alias("key")), "kept")
-    return with_keys(docs, kept, id_col, text_col)
+    kept = near_duplicates(keyed, "key", "text").where("kept").groupBy(F.col("doc_id").alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+    kept = materialize(kept, "kept")
+    once, repeated = with_keys(docs, kept.where("rows = 1"), id_col, text_col), kept.where("rows > 1")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(with_keys(docs, repeated, id_col, text_col).dropDuplicates([id_col, text_col]))
