@@ -172,17 +172,10 @@ def recoded_columns(prepared: DataFrame) -> dict[str, Column]:
     return out
 
 
-def with_survey_position(rows: DataFrame, survey: DataFrame, out_col: str = "position") -> DataFrame:
-    """Add to survey-derived ``rows`` each response's 0-based position in ``survey``, ordered by response_id.
-
-    Only the ids are numbered; the positions then meet the rows on response_id.
-    """
-    return rows.join(with_position(survey.select("response_id"), "response_id", out_col), "response_id")
-
-
-def pseudonym_column(df: DataFrame, position_col: str = "position", salt: str = "") -> Column:
-    age = _col(df, "Age")
-    return R.pseudonym(F.col(position_col), age, salt=salt)
+def pseudonyms(survey: DataFrame, salt: str = "") -> DataFrame:
+    """The pseudonym of every response, from its 0-based position by ``response_id`` and its age text."""
+    positioned = with_position(survey.select("response_id", *[c for c in ("Age",) if c in survey.columns]), "response_id", "position")
+    return positioned.select("response_id", R.pseudonym(F.col("position"), _col(positioned, "Age"), salt=salt).alias("employee_id"))
 
 
 def conform_survey(survey: DataFrame, with_pseudonym: bool = True, salt: str = "", carry=()) -> DataFrame:

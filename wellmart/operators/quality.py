@@ -103,7 +103,9 @@ def check_shape(survey: DataFrame, spec: SurveySpec, profile: DataFrame | None =
 
 def submission_digest(survey: DataFrame) -> Column:
     """A digest of everything a respondent submitted; an export line's own ids do not count."""
-    return cells_digest([F.col(f"`{c}`") for c in survey.columns if c not in DUPLICATE_IGNORED])
+    # Times count as instants: their local texts repeat when summer time ends.
+    return cells_digest([F.unix_micros(F.col(f"`{c}`")) if kind == "timestamp" else F.col(f"`{c}`")
+                         for c, kind in survey.dtypes if c not in DUPLICATE_IGNORED])
 
 
 def check_duplicates(survey: DataFrame, spec: SurveySpec) -> DataFrame:

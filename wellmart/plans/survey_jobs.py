@@ -143,11 +143,8 @@ def flag_support(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pseudonymize_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employee pseudonyms from each row's position in its survey and its age text."""
-    parts = []
-    for name, survey in (("remote", remote_survey(spark, base_dir)), ("tech", tech_survey(spark, base_dir))):
-        positioned = C.with_survey_position(survey, survey)
-        parts.append(positioned.select(F.lit(name).alias("dataset"), "response_id",
-                                       C.pseudonym_column(positioned).alias("employee_id")))
+    parts = [C.pseudonyms(survey).select(F.lit(name).alias("dataset"), "response_id", "employee_id")
+             for name, survey in (("remote", remote_survey(spark, base_dir)), ("tech", tech_survey(spark, base_dir)))]
     return parts[0].unionByName(parts[1])
 
 

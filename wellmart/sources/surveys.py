@@ -66,12 +66,12 @@ def clean_survey(raw: DataFrame) -> DataFrame:
 
 
 def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Files of a CSV export, grouped by their first line."""
-    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
-             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place")))
-    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
-    return [[unquote(file) for file in group.files] for group in groups]
+    """Files of a CSV export, grouped by their first line; no more of a file is read."""
+    groups: dict[str, list[str]] = {}
+    for file in sorted(unquote(file) for file in spark.read.text(path).inputFiles()):
+        first = spark.read.text(file).first()
+        groups.setdefault(first.value if first else "", []).append(file)
+    return [groups[header] for header in sorted(groups)]
 
 
 def read_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
