@@ -45,9 +45,9 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, base_dir, "documents"))
 
 
-def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deal the documents to 40 shards of near equal bytes."""
-    placed, _ = sharding.shard_by_slots(read_table(spark, base_dir, "documents"), shards=40)
+def document_shards(spark: SparkSession, base_dir: str, map_folder: str | None = None) -> DataFrame:
+    """Deal the documents to 40 shards of near equal bytes, going on from the slot map stored in ``map_folder``, if any."""
+    placed, _ = sharding.shard_by_slots(read_table(spark, base_dir, "documents"), shards=40, map_folder=map_folder)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

@@ -8,14 +8,20 @@ slots, all other slots stay where they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellmart.operators.numbering import with_position
-from wellmart.session import materialize
+from wellmart.session import finished_runs, materialize
 
 SLOTS = 4096
 
+# Name of the table that holds one stored version of a map.
+VERSION = "slots"
+
 # Bytes counted for each record besides its text.
 RECORD_BYTES = 16
 
@@ -69,22 +75,40 @@ def rebalance(slot_map: DataFrame, weights: DataFrame, shards: int) -> DataFrame
             .select((F.col("version") + 1).alias("version"), "s.virtual_slot", "s.shard"))
 
 
+def read_slot_map(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All stored versions of a slot map; None if the folder holds none."""
+    runs = finished_runs(spark, folder, VERSION)
+    return spark.read.parquet(*[os.path.join(run, VERSION) for run in runs]) if runs else None
+
+
+def add_version(slot_map: DataFrame, folder: str) -> None:
+    """Store a new version of a slot map beside the earlier ones, which stay as they are."""
+    slot_map.write.parquet(os.path.join(folder, uuid.uuid4().hex, VERSION))
+
+
 def shard_by_slots(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text",
-                   slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
+                   slots: int = SLOTS, map_folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Assign every document to a shard; returns the documents and all versions of the map.
 
     Documents: doc_id, size, text_crc32, virtual_slot, shard and place, the
     document's position in its shard, gapless from 0. A null text has no bytes.
     Documents that share an id share a slot, and each has its own place. Other
     columns are ignored; an empty input gives no documents but a whole map.
+    With ``map_folder``, the latest version stored there is edited and the new one added, so
+    that only documents in slots that change hands move. Its number of slots must be ``slots``.
     """
     records = materialize(slot_records(docs, id_col, text_col, slots), "slot-records")
-    first = first_map(records, shards, slots)
-    current = materialize(rebalance(first, slot_bytes(records, slots), shards), "slot-map")
+    versions = read_slot_map(docs.sparkSession, map_folder) if map_folder else None
+    if versions is None:
+        versions = first_map(records, shards, slots)
+    last = versions.agg(F.max("version")).first()[0]
+    current = materialize(rebalance(versions.where(F.col("version") == last), slot_bytes(records, slots), shards), "slot-map")
+    if map_folder:
+        add_version(current, map_folder)
     assigned = records.join(F.broadcast(current.select("virtual_slot", "shard")), "virtual_slot")
     placed = materialize(with_position(assigned, ["shard", F.xxhash64("doc_id"), "text_crc32"], "position"), "sharded")
     # One row per shard.
     starts = placed.groupBy("shard").agg(F.min("position").alias("start"))
     out = placed.join(F.broadcast(starts), "shard").select(
         "doc_id", "size", "text_crc32", "virtual_slot", "shard", (F.col("position") - F.col("start")).alias("place"))
-    return out, first.unionByName(current)
+    return out, versions.unionByName(current)
