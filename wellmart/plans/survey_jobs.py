@@ -21,6 +21,7 @@ from wellmart.operators.numbering import number_first_appearance
 from wellmart.operators.partitioning import spread
 from wellmart.plans import export_changes as EC
 from wellmart.plans import kpis as K
+from wellmart.plans import prediction as P
 from wellmart.plans import statistics as ST
 from wellmart.session import materialize
 from wellmart.sources import surveys as S
@@ -254,3 +255,10 @@ def weight_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     for row in ST.weighted_kpis(weighted).collect():
         log.info("%s: %s unweighted, %s weighted", row.kpi, row.unweighted, row.weighted)
     return weighted.select("response_id", "gender", "age_band", "weight")
+
+
+# What answers foretell
+
+def predict_treatment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance that a tech respondent sought treatment, from all other answers and never from their own."""
+    return P.predict_treatment(spread(tech_survey(spark, base_dir), "response_id"))
