@@ -30,6 +30,12 @@ SEGMENT, PLACE_BITS = 4_000_000, 23
 # Different stretches of one anchor in one shard, and stretches in a shard.
 PER_ANCHOR, PER_SHARD = 4096, 12_000
 
+# A key that holds at least one row in this many is common, so there are at most as many common keys.
+COMMON = 1000
+
+# Windows merged in one group, on average.
+PER_MERGE = 500_000
+
 # Never part of UTF-8 text, so nothing repeats across it.
 SEPARATOR = b"\xff"
 
@@ -215,24 +221,33 @@ def merge_shards(windows: DataFrame, kind: str) -> DataFrame:
             own[mine] = np.searchsorted(run, window[mine], "right") - np.searchsorted(run, window[mine], "left")
         return rows.filter(pa.array(seen > own))
 
-    parts = F.pmod(F.shiftright("window", 20), F.lit(4096))
-    return windows.groupBy(parts).applyInArrow(merge, FOUND.format(id=kind))
+    groups = max(1, -(-windows.count() // PER_MERGE))
+    return windows.groupBy(F.pmod(F.shiftright("window", 20), F.lit(groups))).applyInArrow(merge, FOUND.format(id=kind))
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, names: list[str], count: str) -> DataFrame:
+    """Rows whose key is in ``keys``, with its other columns; ``count`` tells how many rows hold a key.
+
+    The few common keys are sent to the rows, so the rows of none of them meet in one task.
+    """
+    common = F.col(count) * COMMON >= rows.count()
+    few = F.broadcast(keys.where(common))
+    return rows.join(few, names).unionByName(rows.join(few.select(*names), names, "left_anti").join(keys.where(~common), names))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (doc_id, text_key, start, end) that together cover every repeated window."""
     kind = dict(docs.dtypes)["doc_id"]
     stretches = materialize(find_stretches(docs), "stretches")
-    anchors = stretches.groupBy(F.col("anchor").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = materialize(stretches.join(anchors, F.col("anchor") == F.col("of")).drop("of", "n"), "repeated-anchors")
+    anchors = materialize(stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchors")
+    again = materialize(rows_with_keys(stretches, anchors, ["anchor"], "n").drop("n"), "repeated-anchors")
     texts = again.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("at"))
     texts = materialize(texts, "distinct-stretches")
-    whole = texts.where("copies > 1").select(F.col("anchor").alias("a"), F.col("digest").alias("d"))
-    copied = (again.join(whole, (F.col("anchor") == F.col("a")) & (F.col("digest") == F.col("d")))
+    copied = (rows_with_keys(again, texts.where("copies > 1").select("anchor", "digest", "copies"), ["anchor", "digest"], "copies")
               .select("doc_id", "text_key", "start", (F.col("start") + F.col("windows") - 1 + LENGTH).alias("end")))
-    different = texts.groupBy(F.col("anchor").alias("of")).agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    different = materialize(texts.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "open-anchors")
     parts = F.ceil(F.col("texts") / PER_ANCHOR)
-    open_ones = materialize(texts.join(different, F.col("anchor") == F.col("of")).select(
+    open_ones = materialize(rows_with_keys(texts, different, ["anchor"], "texts").select(
         "at.*", (parts > 1).alias("divided"), F.xxhash64("anchor", F.pmod("digest", parts)).alias("place")), "open-stretches")
     shards = max(1, -(-open_ones.count() // PER_SHARD))
     wanted = (open_ones.groupBy(F.col("doc_id").alias("i"), F.col("text_key").alias("k"))
