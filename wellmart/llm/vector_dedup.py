@@ -1,9 +1,11 @@
 """Near-duplicate vectors by random-hyperplane hashing and exact cosines.
 
 The signs of a vector's products with random directions are its keys in several
-hash tables. Vectors that share a key are compared exactly, in blocks; a pair
-counts in the first table where it meets. Blocks return sums and a few edges
-per vector, never their pairs.
+hash tables. Of vectors that share a key, only signs are sent to be compared, in
+blocks. A vector itself goes to those blocks alone in which another one's signs
+are nearly the same, and there exact cosines decide; a pair counts in the first
+table where it meets. Blocks return sums and a few edges per vector, never their
+pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ from wellmart.session import materialize
 COSINE, MISSED = 0.95, 1e-5
 
 # Vectors expected under a key, and the most in one side of a block.
-EXPECTED, BLOCK = 64, 512
+EXPECTED, BLOCK = 256, 1024
+
+# Signs that are compared before vectors are, and the chance to miss a pair just at the least cosine by them.
+SIGNS, MISSED_BY_SIGNS = 256, 1e-6
 
 
 def table_shape(rows: int, cosine: float = COSINE) -> tuple[int, int]:
@@ -33,6 +38,13 @@ def table_shape(rows: int, cosine: float = COSINE) -> tuple[int, int]:
     return bits, math.ceil(math.log(MISSED) / math.log(1 - agree))
 
 
+def most_flips(signs: int, cosine: float = COSINE) -> int:
+    """How many of so many signs may differ between two vectors that are to be compared."""
+    differ = math.acos(cosine) / math.pi
+    chance = [math.comb(signs, n) * differ ** n * (1 - differ) ** (signs - n) for n in range(signs + 1)]
+    return next(n for n in range(signs + 1) if sum(chance[n + 1:]) <= MISSED_BY_SIGNS)
+
+
 def unit_vector(values: list | None) -> np.ndarray | None:
     """The vector at length 1 in double precision; None if it is null, zero or not finite throughout."""
     if not values or any(v is None for v in values):
@@ -47,39 +59,63 @@ def unit_vector(values: list | None) -> np.ndarray | None:
 
 
 def hash_vectors(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
-    """Unit vectors as bytes with their keys; invalid ones have none. Columns vec_id, unit, keys."""
+    """Unit vectors as bytes with their keys, and all keys' signs as bytes; invalid ones have none."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions, powers = {}, 1 << np.arange(bits)
         for batch in batches:
-            units, keys = [unit_vector(v) for v in batch.column(1).to_pylist()], []
+            units, keys, signs = [unit_vector(v) for v in batch.column(1).to_pylist()], [], []
             for unit in units:
-                if unit is not None and len(unit) not in directions:
+                if unit is None:
+                    keys.append(None)
+                    signs.append(None)
+                    continue
+                if len(unit) not in directions:
                     directions[len(unit)] = np.random.default_rng(len(unit)).standard_normal((tables * bits, len(unit)))
-                keys.append(None if unit is None else ((directions[len(unit)] @ unit > 0).reshape(tables, bits) @ powers).astype(np.int32))
+                positive = directions[len(unit)] @ unit > 0
+                keys.append((positive.reshape(tables, bits) @ powers).astype(np.int32))
+                signs.append(np.packbits(positive).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([None if u is None else u.tobytes() for u in units], pa.binary()),
-                                              pa.array(keys, pa.list_(pa.int32()))], names=["vec_id", "unit", "keys"])
+                                              pa.array(keys, pa.list_(pa.int32())), pa.array(signs, pa.binary())], names=["vec_id", "unit", "keys", "signs"])
+
+    return vectors.mapInArrow(sign, f"vec_id {dict(vectors.dtypes)['vec_id']}, unit binary, keys array<int>, signs binary")
+
+
+def similar_signs(rows: pa.Table, bits: int, flips: int) -> np.ndarray:
+    """Which vectors of a block have nearly the same signs, and no key in common in an earlier table."""
+    node, side, table = rows.column("node").to_numpy(), rows.column("side").to_numpy(), rows.column("table")[0].as_py()
+    packed = np.frombuffer(b"".join(rows.column("signs").to_pylist()), np.uint8).reshape(len(node), -1)
+    signs = np.unpackbits(packed, axis=1)
+    compared = signs[:, :SIGNS].astype(np.float32) * 2 - 1
+    similar = (compared @ compared.T >= compared.shape[1] - 2 * flips) & (node[:, None] != node)
+    if rows.column("one")[0].as_py() != rows.column("two")[0].as_py():
+        similar &= side[:, None] != side
+    a, b = np.nonzero(similar)
+    keys = signs[:, :table * bits].reshape(len(node), table, bits) @ (1 << np.arange(bits))
+    for earlier in range(table):
+        new = keys[a, earlier] != keys[b, earlier]
+        similar[a[~new], b[~new]] = False
+        a, b = a[new], b[new]
+    return similar
+
+
+def blocks_with_candidates(entries: DataFrame, bits: int, flips: int) -> DataFrame:
+    """The entries whose vectors have to be compared in their block, without signs."""
+    def find(rows: pa.Table) -> pa.Table:
+        return rows.filter(pa.array(similar_signs(rows, bits, flips).any(axis=1))).select(["node", "table", "key", "side", "one", "two"])
 
-    return vectors.mapInArrow(sign, f"vec_id {dict(vectors.dtypes)['vec_id']}, unit binary, keys array<int>")
+    return entries.groupBy("table", "key", "one", "two").applyInArrow(find, "node long, table int, key int, side int, one int, two int")
 
 
-def compare_blocks(entries: DataFrame, cosine: float) -> DataFrame:
+def compare_blocks(entries: DataFrame, cosine: float, bits: int, flips: int) -> DataFrame:
     """Per vector and block: vectors linked, and the smallest node reached inside the block."""
     def compare(rows: pa.Table) -> pa.Table:
-        units = rows.column("unit").to_pylist()
-        node, side = rows.column("node").to_numpy(), rows.column("side").to_numpy()
-        keys, table = np.array(rows.column("keys").to_pylist(), np.int32), rows.column("table")[0].as_py()
+        units, node = rows.column("unit").to_pylist(), rows.column("node").to_numpy()
         width = np.array([len(u) for u in units])
-        one, two = rows.column("one")[0].as_py(), rows.column("two")[0].as_py()
-        links = (width[:, None] == width) & (node[:, None] != node)
-        if one != two:
-            links &= side[:, None] != side
-        for earlier in range(table):
-            links &= keys[:, earlier, None] != keys[:, earlier]
-        if links.any():
-            for size in np.unique(width):
-                same = np.flatnonzero(width == size)
-                vectors = np.array([np.frombuffer(units[i], np.float64) for i in same])
-                links[np.ix_(same, same)] &= vectors @ vectors.T >= cosine
+        links = similar_signs(rows, bits, flips) & (width[:, None] == width)
+        for size in np.unique(width):
+            same = np.flatnonzero(width == size)
+            vectors = np.array([np.frombuffer(units[i], np.float64) for i in same])
+            links[np.ix_(same, same)] &= vectors @ vectors.T >= cosine
         linked = np.flatnonzero(links.any(axis=1))
         links, ids, weight = links[np.ix_(linked, linked)], node[linked], rows.column("copies").to_numpy()[linked]
         label = ids.copy()
@@ -101,30 +137,38 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     id reachable) and kept. Null and zero vectors and those with null or non-finite
     components are linked with nothing, nor are vectors of different lengths. Equal
     vectors are compared once and counted as often as they occur. Rows that repeat
-    an id count as rows of their own; other columns are ignored.
+    an id count as rows of their own; other columns are ignored; an empty input
+    gives an empty result.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("embedding"))
     bits, tables = table_shape(rows.count(), cosine)
-    hashed = materialize(hash_vectors(rows, bits, tables), "hashed-vectors")
-    # Distinct vectors; the smallest id stands for all equal ones, and a hash tells apart rows that repeat an id.
-    distinct = (hashed.where("unit IS NOT NULL").groupBy("unit").agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")))
-    distinct = materialize(distinct.withColumn("node", F.xxhash64("unit")), "distinct-vectors")
-    spread = distinct.select("node", "unit", "copies", "keys", F.posexplode("keys").alias("table", "key"))
-    sizes = spread.groupBy(F.col("table").alias("t"), F.col("key").alias("k")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    flips = most_flips(min(SIGNS, bits * tables), cosine)
+    # Two hashes tell distinct vectors apart; the first one names them.
+    names = [F.when(F.col("unit").isNotNull(), h).alias(n) for n, h in (("node", F.xxhash64("unit")), ("check", F.xxhash64(F.lit(1), "unit")))]
+    hashed = materialize(hash_vectors(rows, bits, tables).select("*", *names), "hashed-vectors")
+    # The smallest id stands for all equal vectors.
+    distinct = materialize(hashed.where("unit IS NOT NULL").groupBy("node", "check").agg(
+        F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("unit", "keys", "signs"))), "distinct-vectors")
+    # A table needs the signs that are compared and those of the tables before it.
+    needed = F.greatest(F.lit(SIGNS // 8), F.ceil(F.col("table") * bits / 8)).cast("int")
+    spread = distinct.select("node", "signs", F.posexplode("keys").alias("table", "key")).withColumn("signs", F.substring("signs", F.lit(1), needed))
+    large = spread.groupBy("table", "key").count().where(F.col("count") > BLOCK).select("table", "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("parts"))
     # A large group becomes a triangle of blocks, each of two parts.
-    entries = (spread.join(sizes, (F.col("table") == F.col("t")) & (F.col("key") == F.col("k")))
+    entries = (spread.join(materialize(large, "large-groups"), ["table", "key"], "left")
+               .withColumn("parts", F.coalesce("parts", F.lit(1)))
                .withColumn("side", F.pmod(F.col("node"), F.col("parts")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("node", "unit", "copies", "keys", "table", "key", "side", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two")))
-    compared = materialize(compare_blocks(entries, cosine), "vector-links")
+               .select("node", "signs", "table", "key", "side", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two")))
+    near = materialize(blocks_with_candidates(entries, bits, flips), "vector-candidates")
+    compared = materialize(compare_blocks(near.join(distinct.select("node", "unit", "copies", "signs"), "node"), cosine, bits, flips), "vector-links")
     links = compared.groupBy(F.col("node").alias("l")).agg(F.sum("links").alias("links"))
     components = connected_components(compared.select(F.col("node").alias("a"), F.col("label").alias("b")))
-    placed = (distinct.select(F.col("node").alias("n"), "unit", "least", "copies").join(links, F.col("n") == F.col("l"), "left")
+    placed = (distinct.select(F.col("node").alias("n"), "check", "least", "copies").join(links, F.col("n") == F.col("l"), "left")
               .join(components, F.col("n") == F.col("node"), "left")
-              .select(F.col("unit").alias("of_unit"), "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "n").alias("c")))
+              .select("n", "check", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "n").alias("c")))
     placed = materialize(placed, "placed-vectors")
     smallest = placed.groupBy(F.col("c").alias("of")).agg(F.min("least").alias("component_id"))
-    found = placed.join(smallest, F.col("c") == F.col("of")).select("of_unit", "n_links", "component_id")
-    return (hashed.join(found, F.col("unit") == F.col("of_unit"), "left")
+    found = placed.join(smallest, F.col("c") == F.col("of")).select(F.col("n").alias("node"), "check", "n_links", "component_id")
+    return (hashed.select("vec_id", "node", "check").join(found, ["node", "check"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
