@@ -5,7 +5,7 @@ find labels credentials, and from a bounded sample of those a probabilistic
 automaton per kind is inferred: the prefix tree of their character classes, with
 states merged whose continuations are statistically compatible. Every other long
 string of every text is then scored by how much likelier the credentials' format
-makes it than the format of ordinary long strings.
+makes it than the format of ordinary long strings, and than no format at all.
 """
 
 from __future__ import annotations
@@ -32,14 +32,15 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 LEAST_LENGTH = 16
 LONG = re.compile(rf"[A-Za-z0-9+/_.=-]{{{LEAST_LENGTH},}}")
 
-# Distinct strings per kind from which its automaton is learnt, and their greatest length there.
-SAMPLE, SAMPLE_LENGTH = 400, 64
+# Distinct strings per kind from which its automaton is learnt.
+SAMPLE = 400
 
 # Confidence of the test that keeps two states apart.
 ALPHA = 0.05
 
-# Natural log of how much likelier, per string, a credential's format must make it.
-EVIDENCE = 8.0
+# Natural log of how much likelier, per string, a credential's format must make it. Set between
+# the scores of ordinary strings and of credentials that the automata had not learnt from.
+EVIDENCE = 10.0
 
 FOUND = ("doc_id {id}, starts array<int>, ends array<int>, kinds array<int>, labelled array<string>, "
          "other_starts array<int>, others array<string>")
@@ -103,39 +104,64 @@ SYMBOLS = 11
 
 
 class Automaton:
-    """A probabilistic automaton over character classes, inferred from strings."""
+    """A probabilistic automaton over character classes, inferred from strings.
+
+    Where only one string goes on, its rest is kept as it is, in ``rest``, and
+    takes no states of its own, so strings may have any length.
+    """
 
     def __init__(self, strings: list[str], alpha: float = ALPHA):
-        self.next: list[dict[str, int]] = [{}]
-        self.taken: list[Counter] = [Counter()]
-        self.ended = [0]
+        self.next: list[dict[str, int]] = []
+        self.taken: list[Counter] = []
+        self.ended: list[int] = []
+        self.rest: dict[int, tuple[str, int]] = {}
+        self._add_state()
         for string in strings:
-            state = 0
-            for symbol in string.translate(CLASSES):
-                self.taken[state][symbol] += 1
-                if symbol not in self.next[state]:
-                    self.next[state][symbol] = len(self.next)
-                    self.next.append({})
-                    self.taken.append(Counter())
-                    self.ended.append(0)
-                state = self.next[state][symbol]
-            self.ended[state] += 1
+            self._follow(0, string.translate(CLASSES), 0)
         self.bound = math.sqrt(0.5 * math.log(2 / alpha))
         self._merge_states()
 
+    def _add_state(self) -> int:
+        self.next.append({})
+        self.taken.append(Counter())
+        self.ended.append(0)
+        return len(self.next) - 1
+
+    def _step(self, state: int, string: str, at: int) -> int | None:
+        """Count what a string does at a state; the next state, or None where the string ends or goes on alone."""
+        if at == len(string):
+            self.ended[state] += 1
+            return None
+        symbol = string[at]
+        self.taken[state][symbol] += 1
+        if symbol not in self.next[state]:
+            self.next[state][symbol] = self._add_state()
+            self.rest[self.next[state][symbol]] = string, at + 1
+            return None
+        return self.next[state][symbol]
+
+    def _follow(self, state: int | None, string: str, at: int) -> None:
+        while state is not None:
+            if state in self.rest:
+                self._step(state, *self.rest.pop(state))
+            state, at = self._step(state, string, at), at + 1
+
     def total(self, state: int) -> int:
-        return self.ended[state] + self.taken[state].total()
+        return 1 if state in self.rest else self.ended[state] + self.taken[state].total()
 
     def _differ(self, k1: int, n1: int, k2: int, n2: int) -> bool:
         return abs(k1 / n1 - k2 / n2) > self.bound * (n1 ** -0.5 + n2 ** -0.5)
 
     def _compatible(self, one: int, two: int) -> bool:
-        """Hoeffding's test on the ends and continuations of both states and of all that follow."""
+        """Hoeffding's test on the ends and continuations of both states and of all that follow.
+
+        A single string tells no states apart.
+        """
         open_pairs = [(one, two)]
         while open_pairs:
             a, b = open_pairs.pop()
             n, m = self.total(a), self.total(b)
-            if not n or not m:
+            if n < 2 or m < 2:
                 continue
             if self._differ(self.ended[a], n, self.ended[b], m):
                 return False
@@ -151,6 +177,11 @@ class Automaton:
         open_pairs = [(kept, gone)]
         while open_pairs:
             a, b = open_pairs.pop()
+            if b in self.rest:
+                self._follow(a, *self.rest.pop(b))
+                continue
+            if a in self.rest:
+                self._step(a, *self.rest.pop(a))
             self.ended[a] += self.ended[b]
             self.taken[a].update(self.taken[b])
             for symbol, child in self.next[b].items():
@@ -186,8 +217,7 @@ class Automaton:
 
 def sample_strings(strings: DataFrame, size: int = SAMPLE) -> list[str]:
     """At most ``size`` distinct strings, those of the smallest hashes."""
-    short = strings.where(F.length("string") <= SAMPLE_LENGTH).distinct()
-    return [r[0] for r in short.orderBy(F.xxhash64("string"), "string").limit(size).collect()]
+    return [r[0] for r in strings.distinct().orderBy(F.xxhash64("string"), "string").limit(size).collect()]
 
 
 def learn_formats(found: DataFrame) -> tuple[list[Automaton], Automaton]:
@@ -206,15 +236,18 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns doc_id, n_assign, n_access, n_hex, base_sha256 of the rules' spans,
     spans (kind:start:end of all, by start) and n_format, the number of spans found
-    by format alone. Positions are code points. A null text counts as empty and has
+    by format alone, which looks at strings of ``LEAST_LENGTH`` characters or more:
+    shorter ones hold too little evidence. Positions are code points. A null text counts as empty and has
     no spans; rows that repeat an id are scanned each on its own; other columns are
     ignored; an empty input gives an empty result.
     """
     found = materialize(find_candidates(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))), "secret-candidates")
     formats, ordinary = learn_formats(found)
+    untrained = Automaton([])
 
     def is_secret(string: str) -> bool:
-        plain = ordinary.log_likelihood(string)
+        # What is new to the ordinary strings is no credential for that alone.
+        plain = max(ordinary.log_likelihood(string), untrained.log_likelihood(string))
         return any(f.log_likelihood(string) - plain > evidence for f in formats)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
