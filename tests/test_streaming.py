@@ -1,6 +1,7 @@
 """Streams over several arriving files, stopped and restarted, equal the batch results."""
 
 import datetime
+import glob
 import os
 
 import pytest
@@ -98,3 +99,18 @@ def test_ledger_survives_stops_and_repeated_deliveries(spark, scratch, monkeypat
         ("c.csv", 3, 2, 6, 0, d(2024, 2, 1), d(2024, 2, 3), 6.0, 50.0)]
     held = arrival_ledger.read_responses(spark, output)
     assert sorted(r.response_id for r in held.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_new_export_leaves_earlier_responses_unread(spark, scratch):
+    """Two exports made up for the test; the first one's output is made unreadable on purpose before the second arrives."""
+    schema = "response_id long, source_file string, Stress_Level string, Date string"
+    landing, output, checkpoint = (os.path.join(scratch, n) for n in ("landing", "output", "checkpoint"))
+    for i, name in enumerate(("a.csv", "b.csv")):
+        rows = spark.createDataFrame([(i, name, "5", "2024-01-05")], schema)
+        rows.write.mode("append").parquet(landing)
+        arrival_ledger.start_arrival_stream(spark, landing, rows.schema, output, checkpoint).awaitTermination()
+        if name == "a.csv":
+            for file in glob.glob(os.path.join(output, "*", arrival_ledger.RESPONSES, "part-*")):
+                with open(file, "w") as part:
+                    part.write("unreadable")
+    assert [(r.source_file, r.n_so_far) for r in arrival_ledger.read_ledger(spark, output).orderBy("batch").collect()] == [("a.csv", 1), ("b.csv", 2)]
