@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wellmart.llm import length_buckets, vector_codes, whitening
@@ -144,3 +145,25 @@ def test_buckets_are_a_round_trip(spark):
     assert length_buckets.bucket_documents(docs.limit(0), content).count() == 0
     with pytest.raises(ValueError):
         length_buckets.bucket_documents(docs, content, longest=100)
+
+
+def test_new_words_are_encoded_together():
+    """Texts made up for the test from letters, marks and spaces that normalisation treats in different ways."""
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        content = file.read()
+    direct, encoder, handed = Tokenizer.from_buffer(content), length_buckets.StringEncoder(content), []
+    direct.encode_special_tokens = True
+
+    class Recorded:
+        def encode_batch_fast(self, texts, plain=encoder.plain, **options):
+            handed.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.plain = Recorded()
+    random = np.random.default_rng(5)
+    odd = list("aàZÉ9 ,.;:!?)('s\u2019\n\t\x0b\x85 \u0301İŉßẞ\u212aΣσ東ªµ<|>/w")
+    texts = ["".join(random.choice(odd, 30)) for _ in range(2000)] + [" ".join("".join(random.choice(list("abcdéÖ"), 8)) for _ in range(3000))]
+    ids = encoder.encode(pa.array(texts))
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [e.ids for e in direct.encode_batch(texts, add_special_tokens=False)]
+    assert sum(len(text.split()) for text in handed) > 3000 and len(handed) < 10

@@ -9,24 +9,38 @@ neighbouring ids and form batches.
 from __future__ import annotations
 
 import os
-from array import array
+import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched
+from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-# Ids of strings between spaces that a task remembers, in characters of these strings.
+# Ids of strings between spaces that a task remembers, in bytes of these strings.
 REMEMBERED = 20_000_000
 
 # A sequence id holds the length's exponent, the partition and the turn within both.
 PARTITION_BITS, TURN_BITS = 24, 33
 
 
+# White space between strings and A to Z in lower case, as the tokenizer puts them. Only these characters are
+# sure to be white space for it too; others stay within a string.
+FOLDED = bytes.maketrans(b"\n\t\r" + ascii_uppercase.encode(), b"   " + ascii_lowercase.encode())
+
+# After a plain letter or digit, punctuation other than an apostrophe always begins a new token.
+CLOSING_MARK = re.compile(rb"[,.;:!?)](?<=[a-z0-9].)")
+
+# Plain words that are encoded in one go.
+TOGETHER = 1000
+
+
 class StringEncoder:
     """Token ids of texts for a tokenizer that drops white space, so that the strings between spaces are encoded each on its own.
 
@@ -39,47 +53,46 @@ class StringEncoder:
         self.tokenizer.encode_special_tokens = True
         # The same vocabulary without the steps that leave plain words as they are.
         self.plain = Tokenizer(self.tokenizer.model)
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        # Where the vocabulary marks the ends of words, ids of several words can be told apart.
+        self.suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if self.suffix and token.endswith(self.suffix)]] = True
         self.known, self.room = {}, REMEMBERED
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as unsigned 32-bit numbers, little-endian."""
-        # Only these characters are sure to be white space for the tokenizer too; others stay within a string.
-        split = [(text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+        folded = [CLOSING_MARK.sub(rb" \g<0>", (text or b"").translate(FOLDED)) for text in texts.cast(pa.binary()).to_pylist()]
+        split = pc.split_pattern(pa.array(folded, pa.binary()), b" ")
+        coded = split.flatten().dictionary_encode()
+        strings = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.room < 0:
             self.known, self.room = {}, REMEMBERED
-        self.learn(set(chain.from_iterable(split)).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, strings)) for strings in split]
-
-    def learn(self, strings: set[str]) -> None:
-        """Remember the ids of new strings; those that differ in case or closing punctuation only are encoded once."""
-        parts = {string: word_and_marks(string) for string in strings}
-        new = set(chain.from_iterable(parts.values())).difference(self.known)
-        plain = {part for part in new if is_plain(part)}
-        for tokenizer, some in ((self.plain, list(plain)), (self.tokenizer, list(new - plain))):
-            for part, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = array("I", encoding.ids).tobytes()
-                self.room -= len(part)
-        for string, (word, marks) in parts.items():
-            self.known[string] = self.known[word] + self.known[marks]
-            self.room -= len(string)
-
-
-def is_plain(string: str) -> bool:
-    """Only Latin letters in lower case: one word, which normalisation leaves as it is."""
-    return string.isalpha() and max(string) < "\u0180" and string == string.lower()
-
-
-def word_and_marks(string: str) -> tuple[str, str]:
-    """A string as two parts that the tokenizer encodes independently: the word and the punctuation that closes it.
-
-    After a plain letter or digit, punctuation other than an apostrophe always begins a new
-    token. Plain letters are in lower case, as the tokenizer puts them.
-    """
-    if string.isascii():
-        string = string.lower()
-    word = string.rstrip(",.;:!?)")
-    return (word, string[len(word):]) if word[-1:].isascii() and word[-1:].isalnum() else (string, "")
+        self.learn([string for string in strings if string not in self.known])
+        ids = pa.array([self.known[string] for string in strings], pa.large_binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def learn(self, strings: list[bytes]) -> None:
+        """Remember the ids of new strings."""
+        words = {string: word for string in strings if self.suffix and (word := plain_word(string))}
+        for some in batched(words, TOGETHER):
+            encoding, = self.plain.encode_batch_fast([" ".join(words[string] for string in some)], add_special_tokens=False)
+            ids, start = np.array(encoding.ids, "<u4"), 0
+            data, ends = ids.tobytes(), 4 * np.flatnonzero(self.ends_word[ids]) + 4
+            for string, end in zip(some, ends.tolist(), strict=True):
+                self.known[string] = data[start:end]
+                start = end
+        others = [string for string in strings if string not in words]
+        for string, encoding in zip(others, self.tokenizer.encode_batch_fast([s.decode() for s in others], add_special_tokens=False)):
+            self.known[string] = np.array(encoding.ids, "<u4").tobytes()
+        self.room -= sum(map(len, strings))
+
+
+def plain_word(string: bytes) -> str | None:
+    """The string in lower case if it is one word of Latin letters, which normalisation otherwise leaves as it is."""
+    word = string.decode().lower()
+    return word if word.isalpha() and max(word) < "\u0180" else None
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -110,7 +123,7 @@ def bucket_documents(docs: DataFrame, tokenizer: bytes, longest: int = 2048, end
             # Few texts at a time, as some are very long.
             for at in range(0, batch.num_rows, 256):
                 part, rows, out = batch.slice(at, 256), [], []
-                for row, ids in enumerate(encoder.encode(part.column(1).to_pylist())):
+                for row, ids in enumerate(encoder.encode(part.column(1))):
                     ids += end_id.to_bytes(4, "little")
                     tokens, start = len(ids) // 4, 0
                     for length in binary_lengths(tokens, longest):
